@@ -249,6 +249,7 @@ def keyed_scan(
     carries: Sequence[Carry],
     dedupe: Sequence[str] | None = None,
     num_partitions: int | None = None,
+    isolate_input: bool = False,
 ) -> DataFrame:
     """Add running per-key state columns to ``df``, in ``order`` within each ``key``.
 
@@ -256,6 +257,10 @@ def keyed_scan(
     columns on which two neighbouring rows are the same record; such copies are dropped.
     ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``; it is passed explicitly so
     adaptive execution keeps the range partitions intact, which the partition summary relies on.
+
+    Range partitioning first samples its input, which computes the input once more. When the
+    input is expensive (JSON parsing, another scan), ``isolate_input`` hash-partitions it on the
+    ``dedupe`` columns first, so both the sample and the range shuffle read narrow shuffle files.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -266,6 +271,8 @@ def keyed_scan(
         if isinstance(c, LastSeen) and c.where is not None:
             where_cols[c.name] = _WHERE + c.name
             base = base.withColumn(where_cols[c.name], c.where)
+    if isolate_input:
+        base = base.repartition(n, *[F.col(c) for c in (dedupe or [key])])
     in_schema = base.schema
     key_type = in_schema[key].dataType
     prepared = (

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from keylog.functions.instants import format_instant_ms, parse_instant_ms, utc_day
 from keylog.functions.json_fields import field_as_int, field_as_text, field_present, parse_object
 from keylog.operators.changelog import period_totals
+from keylog.operators.fence import evaluate_once
 from keylog.operators.keyed_scan import RunningCount, RunningMax, RunningSum, keyed_scan
 from keylog.sources.sinks import write_table
 from keylog.sources.topics import LOG_ORDER, RECORD_ID, read_topic
@@ -42,8 +43,12 @@ def parse_transactions_df(txns: DataFrame) -> DataFrame:
     ``missing_amount``, ``missing_time``, ``bad_time`` or ``valid``. ``amount`` and ``time_ms``
     are null unless valid; ``name`` is null if absent or the payload is not an object.
     """
-    obj = parse_object(F.col("payload"))
-    time_ms = parse_instant_ms(field_as_text(obj, "time"))
+    # The parsed object and the instant are computed in their own projections: each is used
+    # by several output columns, and a non-trivial expression is not re-inlined by Catalyst.
+    staged = txns.withColumn("_obj", parse_object(F.col("payload")))
+    obj = F.col("_obj")
+    staged = staged.withColumn("_time_ms", parse_instant_ms(field_as_text(obj, "time")))
+    time_ms = F.col("_time_ms")
     status = (
         F.when(F.col("acct_key").isNull() | F.col("payload").isNull(), F.lit("ignored"))
         .when(obj.isNull(), F.lit("bad_json"))
@@ -52,8 +57,9 @@ def parse_transactions_df(txns: DataFrame) -> DataFrame:
         .when(time_ms.isNull(), F.lit("bad_time"))
         .otherwise(F.lit("valid"))
     )
-    valid = status == "valid"
-    return txns.select(
+    staged = staged.withColumn("status", status)
+    valid = F.col("status") == "valid"
+    parsed = staged.select(
         "msg_id",
         "topic_part",
         "log_offset",
@@ -62,8 +68,9 @@ def parse_transactions_df(txns: DataFrame) -> DataFrame:
         field_as_text(obj, "name").alias("name"),
         F.when(valid, field_as_int(obj, "amount")).alias("amount"),
         F.when(valid, time_ms).alias("time_ms"),
-        status.alias("status"),
+        "status",
     )
+    return evaluate_once(parsed)
 
 
 def valid_transactions(parsed: DataFrame) -> DataFrame:
@@ -105,6 +112,7 @@ def running_balances_df(parsed: DataFrame, num_partitions: int | None = None) ->
         carries=[RunningCount("_n"), RunningSum("_s", "amount"), RunningMax("_m", "time_ms")],
         dedupe=list(RECORD_ID),
         num_partitions=num_partitions,
+        isolate_input=True,
     )
     return scanned.select(
         "topic_part", "log_offset", "acct_key", *_balance_columns(F.col("_n"), F.col("_s"), F.col("_m"))
@@ -123,6 +131,7 @@ def late_transactions_df(parsed: DataFrame, num_partitions: int | None = None) -
         carries=[RunningMax("_before", "time_ms", exclusive=True)],
         dedupe=list(RECORD_ID),
         num_partitions=num_partitions,
+        isolate_input=True,
     )
     before = F.greatest(F.coalesce(F.col("_before"), F.lit(0).cast("bigint")), F.lit(0).cast("bigint"))
     return (

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from keylog.functions.instants import hour_start
 from keylog.functions.votes import DEFAULT_COLORS, parse_vote
 from keylog.operators.changelog import period_totals
+from keylog.operators.fence import evaluate_once
 from keylog.operators.keyed_scan import LastSeen, RunningSum, keyed_scan
 from keylog.operators.tables import latest_per_key
 from keylog.sources.codecs import encode_long
@@ -30,9 +31,9 @@ from keylog.sources.topics import LOG_ORDER, RECORD_ID, read_topic
 
 def parsed_votes_df(votes: DataFrame, colors: Sequence[str] = DEFAULT_COLORS) -> DataFrame:
     """Every vote row with ``voter``, ``color`` and ``status`` (copies not removed)."""
-    return votes.select("topic_part", "log_offset", "append_ts", parse_vote(F.col("vote"), colors).alias("_v")).select(
+    return evaluate_once(votes.select("topic_part", "log_offset", "append_ts", parse_vote(F.col("vote"), colors).alias("_v")).select(
         "topic_part", "log_offset", "append_ts", "_v.voter", "_v.color", "_v.status"
-    )
+    ))
 
 
 def valid_votes_df(parsed: DataFrame) -> DataFrame:
@@ -89,7 +90,9 @@ def running_color_counts_df(deltas: DataFrame, num_partitions: int | None = None
         key="color",
         order=[*LOG_ORDER, "step"],
         carries=[RunningSum("count", "delta")],
+        dedupe=[*RECORD_ID, "step"],
         num_partitions=num_partitions,
+        isolate_input=True,
     )
     return scanned.select("topic_part", "log_offset", "step", "color", "count")
 
