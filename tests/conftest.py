@@ -16,8 +16,13 @@ def _data_dir() -> str:
     return root
 
 
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers inherit the environment of the JVM, which inherits this process's.
+    os.environ["PYTHONPATH"] = _ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
     scratch = tempfile.mkdtemp(prefix="keylog-tests-")
     session = (
         SparkSession.builder.master("local[8]")

@@ -16,7 +16,7 @@ def duck_result(sql: str, data_dir: str) -> list[dict]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TOPICS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
-    return con.execute(sql).to_arrow_table().to_pylist()
+    return con.sql(sql).to_arrow_table().to_pylist()
 
 
 def _norm(v):

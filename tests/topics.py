@@ -29,3 +29,16 @@ def write_topic(spark: SparkSession, data_dir: str, topic: str, rows) -> None:
 
 def write_records(spark: SparkSession, data_dir: str, topic: str, records, **kw) -> None:
     write_topic(spark, data_dir, topic, topic_rows(records, **kw))
+
+
+def write_stream_files(spark: SparkSession, folder: str, topic: str, rows, cuts) -> None:
+    """Append ``rows`` to ``folder`` as one file per slice ``rows[a:b]`` of ``cuts``, with rising
+    modification times, so a stream with ``maxFilesPerTrigger=1`` sees one slice per batch."""
+    bounds = list(zip([0, *cuts], [*cuts, len(rows)]))
+    os.makedirs(folder, exist_ok=True)
+    for i, (a, b) in enumerate(bounds):
+        before = set(os.listdir(folder))
+        spark.createDataFrame(rows[a:b], topic_schema(topic)).coalesce(1).write.mode("append").parquet(folder)
+        stamp = 1_700_000_000 + 10 * len([f for f in before if f.endswith(".parquet")]) + 10 * i
+        for f in set(os.listdir(folder)) - before:
+            os.utime(os.path.join(folder, f), (stamp, stamp))
