@@ -142,9 +142,14 @@ def late_transactions_df(parsed: DataFrame, num_partitions: int | None = None) -
 
 
 def first_arrivals_df(txns: DataFrame, values: list[str]) -> DataFrame:
-    """Per message id, the ``values`` of its first record in log order and its record count."""
+    """Per message id, the ``values`` of its first record in log order and its record count.
+
+    A message has only a few records (producer retries), so rows are hash-partitioned on the
+    message id once; both the first-record minimum and the distinct record count then run
+    inside those partitions, and the payload crosses a single shuffle.
+    """
     packed = F.struct(*[F.col(c) for c in LOG_ORDER], *[F.col(c) for c in values if c not in LOG_ORDER])
-    agg = txns.groupBy("msg_id").agg(
+    agg = txns.repartition(F.col("msg_id")).groupBy("msg_id").agg(
         F.min(packed).alias("_first"), F.count_distinct("topic_part", "log_offset").alias("copies")
     )
     return agg.select("msg_id", *[F.col("_first")[c].alias(c) for c in values], "copies")
