@@ -13,6 +13,7 @@ another ``keyed_scan`` over the signed changes.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,6 +137,18 @@ def favorite_color(spark: SparkSession, data_dir: str) -> DataFrame:
     return color_counts_df(valid_votes_df(_parsed(spark, data_dir)))
 
 
+DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+
+
+def favorite_color_at(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Users per colour as the counts stood at ``at``: votes appended at or before it, zeros kept.
+
+    The time filter reaches the Parquet scan, so later files and row groups are skipped.
+    """
+    votes = read_topic(spark, data_dir, "color_votes").where(F.col("append_ts") <= F.lit(at))
+    return color_counts_df(valid_votes_df(parsed_votes_df(votes)))
+
+
 def favorite_color_each(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rise and fall of every colour count, one row per signed change."""
     return running_color_counts_df(vote_deltas_df(valid_votes_df(_parsed(spark, data_dir))))
