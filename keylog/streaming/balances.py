@@ -23,7 +23,7 @@ from keylog.functions.instants import format_instant_ms
 from keylog.plans.balances import parse_transactions_df
 from keylog.sources.sinks import write_batch
 from keylog.sources.topics import RECORD_ID, stream_topic
-from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_new_rows, read_batches, start
+from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_new_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "topic_part", "log_offset"]
 
@@ -77,17 +77,18 @@ def _balance_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -
         last = tuple(last)
     else:
         n, s, m, last = 0, 0, 0, None
-    pdf = ordered_new_rows(pd.concat(list(pdfs), ignore_index=True), _ORDER, last)
-    if pdf.empty:
+    pdf = single_frame(pdfs)
+    pos = ordered_new_positions(pdf, _ORDER, last)
+    if len(pos) == 0:
         return
-    counts = n + np.arange(1, len(pdf) + 1, dtype=np.int64)
-    sums = s + np.cumsum(pdf["amount"].to_numpy(dtype=np.int64))
-    maxes = np.maximum.accumulate(np.maximum(pdf["time_ms"].to_numpy(dtype=np.int64), m))
-    tail = pdf.iloc[-1]
-    state.update((int(counts[-1]), int(sums[-1]), int(maxes[-1]), int(tail["_ts"]), int(tail["topic_part"]), int(tail["log_offset"])))
+    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "topic_part", "log_offset", "acct_key", "amount", "time_ms")}
+    counts = n + np.arange(1, len(pos) + 1, dtype=np.int64)
+    sums = s + np.cumsum(c["amount"].astype(np.int64))
+    maxes = np.maximum.accumulate(np.maximum(c["time_ms"].astype(np.int64), m))
+    state.update((int(counts[-1]), int(sums[-1]), int(maxes[-1]), int(c["_ts"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1])))
     yield pd.DataFrame({
-        "topic_part": pdf["topic_part"].astype("int32"), "log_offset": pdf["log_offset"].astype("int64"),
-        "acct_key": pdf["acct_key"], "count": counts, "balance": sums, "time_ms": maxes,
+        "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
+        "acct_key": c["acct_key"], "count": counts, "balance": sums, "time_ms": maxes,
     })
 
 
@@ -124,9 +125,10 @@ def balance_each_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def _first_arrival(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(_ORDER, kind="stable")
+    pdf = single_frame(pdfs)
+    first = ordered_new_positions(pdf, _ORDER, None)[:1]
     state.update((True,))
-    yield pdf.head(1).drop(columns=["_ts"])
+    yield pdf.iloc[first].drop(columns=["_ts"])
 
 
 def start_dedupe_redeliveries(

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keylog.plans.colors import parsed_votes_df
 from keylog.sources.topics import RECORD_ID, stream_topic
-from keylog.streaming.runner import batch_folder_writer, latest_by_key, ordered_new_rows, read_batches, start
+from keylog.streaming.runner import batch_folder_writer, latest_by_key, ordered_new_positions, read_batches, single_frame, start
 
 USER_COLOR_SCHEMA = T.StructType([
     T.StructField("topic_part", T.IntegerType()),
@@ -68,23 +68,27 @@ def _user_deltas(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
         last = tuple(last)
     else:
         prev, last = None, None
-    pdf = ordered_new_rows(pd.concat(list(pdfs), ignore_index=True), _VOTE_ORDER, last)
-    if pdf.empty:
+    pdf = single_frame(pdfs)
+    pos = ordered_new_positions(pdf, _VOTE_ORDER, last)
+    if len(pos) == 0:
         return
-    colors = pdf["color"].to_numpy(dtype=object)
-    before = np.empty(len(pdf), dtype=object)
+    tp = pdf["topic_part"].to_numpy()[pos].astype(np.int32)
+    lo = pdf["log_offset"].to_numpy()[pos].astype(np.int64)
+    ts = pdf["_ts"].to_numpy()[pos].astype(np.int64)
+    colors = pdf["color"].to_numpy(dtype=object)[pos]
+    before = np.empty(len(pos), dtype=object)
     before[0] = prev
     before[1:] = colors[:-1]
-    leave = pd.DataFrame({"topic_part": pdf["topic_part"], "log_offset": pdf["log_offset"], "_ts": pdf["_ts"],
-                          "step": 0, "color": before, "delta": -1})
-    if prev is None:
-        leave = leave.iloc[1:]
-    join = pd.DataFrame({"topic_part": pdf["topic_part"], "log_offset": pdf["log_offset"], "_ts": pdf["_ts"],
-                         "step": 1, "color": colors, "delta": 1})
-    tail = pdf.iloc[-1]
-    state.update((str(colors[-1]), int(tail["_ts"]), int(tail["topic_part"]), int(tail["log_offset"])))
-    out = pd.concat([leave, join], ignore_index=True)
-    yield out.astype({"topic_part": "int32", "log_offset": "int64", "_ts": "int64", "step": "int32", "delta": "int32"})
+    skip = 1 if prev is None else 0
+    n_leave = len(pos) - skip
+    state.update((str(colors[-1]), int(ts[-1]), int(tp[-1]), int(lo[-1])))
+    yield pd.DataFrame({
+        "topic_part": np.concatenate([tp[skip:], tp]), "log_offset": np.concatenate([lo[skip:], lo]),
+        "_ts": np.concatenate([ts[skip:], ts]),
+        "step": np.concatenate([np.zeros(n_leave, np.int32), np.ones(len(pos), np.int32)]),
+        "color": np.concatenate([before[skip:], colors]),
+        "delta": np.concatenate([np.full(n_leave, -1, np.int32), np.ones(len(pos), np.int32)]),
+    })
 
 
 def _deltas(spark: SparkSession, through_dir: str) -> DataFrame:
@@ -131,15 +135,16 @@ def _color_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
         last = tuple(last)
     else:
         n, last = 0, None
-    pdf = ordered_new_rows(pd.concat(list(pdfs), ignore_index=True), _DELTA_ORDER, last)
-    if pdf.empty:
+    pdf = single_frame(pdfs)
+    pos = ordered_new_positions(pdf, _DELTA_ORDER, last)
+    if len(pos) == 0:
         return
-    counts = n + np.cumsum(pdf["delta"].to_numpy(dtype=np.int64))
-    tail = pdf.iloc[-1]
-    state.update((int(counts[-1]), int(tail["_ts"]), int(tail["topic_part"]), int(tail["log_offset"]), int(tail["step"])))
+    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "topic_part", "log_offset", "step", "color", "delta")}
+    counts = n + np.cumsum(c["delta"].astype(np.int64))
+    state.update((int(counts[-1]), int(c["_ts"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1]), int(c["step"][-1])))
     yield pd.DataFrame({
-        "topic_part": pdf["topic_part"].astype("int32"), "log_offset": pdf["log_offset"].astype("int64"),
-        "step": pdf["step"].astype("int32"), "color": pdf["color"], "count": counts,
+        "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
+        "step": c["step"].astype(np.int32), "color": c["color"], "count": counts,
     })
 
 

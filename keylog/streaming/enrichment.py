@@ -24,7 +24,7 @@ from keylog.operators.joins import lookup_join
 from keylog.plans.enrichment import enriched_text, final_profiles_df
 from keylog.sources.sinks import write_batch
 from keylog.sources.topics import read_topic, stream_topic
-from keylog.streaming.runner import ordered_new_rows, read_batches, start
+from keylog.streaming.runner import ordered_new_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "_kind", "topic_part", "log_offset"]
 _OUT = "topic_part int, log_offset long, user_key string, purchase string, matched boolean, profile string"
@@ -52,29 +52,30 @@ def _asof(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         last = tuple(last)
     else:
         has, profile, last = False, None, None
-    pdf = ordered_new_rows(pd.concat(list(pdfs), ignore_index=True), _ORDER, last)
-    if pdf.empty:
+    pdf = single_frame(pdfs)
+    pos = ordered_new_positions(pdf, _ORDER, last)
+    if len(pos) == 0:
         return
-    is_change = (pdf["_kind"] == 0).to_numpy()
-    idx = np.where(is_change, np.arange(len(pdf)), -1)
+    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "_kind", "topic_part", "log_offset", "user_key", "profile", "purchase")}
+    is_change = c["_kind"] == 0
+    idx = np.where(is_change, np.arange(len(pos)), -1)
     last_change = np.maximum.accumulate(idx)
-    values = pdf["profile"].to_numpy(dtype=object)
-    current = np.where(last_change >= 0, values[np.maximum(last_change, 0)], profile)
-    present = (last_change >= 0) | has
-    buys = ~is_change
-    matched = present & pd.notna(current)
-    tail = pdf.iloc[-1]
+    found = last_change >= 0
+    current = np.where(found, c["profile"][np.maximum(last_change, 0)], profile)
+    present = found | has
+    matched = present & pd.notna(current).astype(bool)
     if is_change.any():
-        has, profile = True, values[last_change[-1]]
-    state.update((bool(has), None if profile is None or pd.isna(profile) else str(profile),
-                  int(tail["_ts"]), int(tail["_kind"]), int(tail["topic_part"]), int(tail["log_offset"])))
-    out = pd.DataFrame({
-        "topic_part": pdf["topic_part"][buys].astype("int32"), "log_offset": pdf["log_offset"][buys].astype("int64"),
-        "user_key": pdf["user_key"][buys], "purchase": pdf["purchase"][buys],
+        has, profile = True, c["profile"][last_change[-1]]
+    state.update((bool(has), None if profile is None else str(profile),
+                  int(c["_ts"][-1]), int(c["_kind"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1])))
+    buys = ~is_change
+    if not buys.any():
+        return
+    yield pd.DataFrame({
+        "topic_part": c["topic_part"][buys].astype(np.int32), "log_offset": c["log_offset"][buys].astype(np.int64),
+        "user_key": c["user_key"][buys], "purchase": c["purchase"][buys],
         "matched": matched[buys], "profile": np.where(matched, current, None)[buys],
     })
-    if len(out):
-        yield out
 
 
 def enrichment_writer(left_dir: str, inner_dir: str):

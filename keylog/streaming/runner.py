@@ -63,17 +63,34 @@ def latest_by_key(changes: DataFrame, key: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def ordered_new_rows(pdf: pd.DataFrame, order: list[str], last: tuple | None) -> pd.DataFrame:
-    """Rows of one key and micro-batch sorted by ``order``, copies dropped, and only rows after
-    ``last`` (the order of the last row already applied), so a replayed or rewritten record
-    never applies twice and an older record never overwrites a newer one."""
-    pdf = pdf.sort_values(order, kind="stable").drop_duplicates(subset=order, keep="first")
-    if last is None or pdf.empty:
-        return pdf.reset_index(drop=True)
-    newer = np.zeros(len(pdf), dtype=bool)
-    tie = np.ones(len(pdf), dtype=bool)
-    for col, bound in zip(order, last):
-        vals = pdf[col].to_numpy()
-        newer |= tie & (vals > bound)
-        tie &= vals == bound
-    return pdf[newer].reset_index(drop=True)
+def single_frame(pdfs) -> pd.DataFrame:
+    """The rows of one key in one micro-batch as one frame (usually a single chunk)."""
+    chunks = list(pdfs)
+    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+
+
+def ordered_new_positions(pdf: pd.DataFrame, order: list[str], last: tuple | None) -> np.ndarray:
+    """Positions of the rows of one key and micro-batch, sorted by ``order``, copies dropped,
+    keeping only rows after ``last`` (the order of the last row already applied), so a replayed
+    or rewritten record never applies twice and an older record never overwrites a newer one.
+
+    Plain numpy: this runs once per key and micro-batch, so its fixed cost matters.
+    """
+    cols = [pdf[c].to_numpy() for c in order]
+    pos = np.lexsort(cols[::-1])
+    cols = [c[pos] for c in cols]
+    n = len(pos)
+    keep = np.ones(n, dtype=bool)
+    if n > 1:
+        same = np.ones(n - 1, dtype=bool)
+        for c in cols:
+            same &= c[1:] == c[:-1]
+        keep[1:] = ~same
+    if last is not None:
+        newer = np.zeros(n, dtype=bool)
+        tie = np.ones(n, dtype=bool)
+        for c, bound in zip(cols, last):
+            newer |= tie & (c > bound)
+            tie &= c == bound
+        keep &= newer
+    return pos[keep]

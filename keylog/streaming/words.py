@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keylog.functions.text import tokenize
 from keylog.sources.topics import RECORD_ID, stream_topic
-from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_new_rows, read_batches, start
+from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_new_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "topic_part", "log_offset", "pos"]
 
@@ -61,15 +61,16 @@ def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _count_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     count, last = (state.get[0], tuple(state.get[1:])) if state.exists else (0, None)
-    pdf = ordered_new_rows(pd.concat(list(pdfs), ignore_index=True), _ORDER, last)
-    if pdf.empty:
+    pdf = single_frame(pdfs)
+    pos = ordered_new_positions(pdf, _ORDER, last)
+    if len(pos) == 0:
         return
-    counts = count + np.arange(1, len(pdf) + 1, dtype=np.int64)
-    tail = pdf.iloc[-1]
-    state.update((int(counts[-1]), int(tail["_ts"]), int(tail["topic_part"]), int(tail["log_offset"]), int(tail["pos"])))
+    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "topic_part", "log_offset", "pos", "word")}
+    counts = count + np.arange(1, len(pos) + 1, dtype=np.int64)
+    state.update((int(counts[-1]), int(c["_ts"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1]), int(c["pos"][-1])))
     yield pd.DataFrame({
-        "topic_part": pdf["topic_part"].astype("int32"), "log_offset": pdf["log_offset"].astype("int64"),
-        "pos": pdf["pos"].astype("int32"), "word": pdf["word"], "count": counts,
+        "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
+        "pos": c["pos"].astype(np.int32), "word": c["word"], "count": counts,
     })
 
 
