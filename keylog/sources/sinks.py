@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet at ``path``.
 
-    With ``key``, rows are hash-partitioned on it first, so all records of a key land in the
-    same output file, as all records of a key land in one partition of a keyed topic.
+    With ``key``, the output is clustered by key: rows are range-partitioned on the key and a
+    hash of the whole row, then sorted by key, so each key's records sit in consecutive files.
+    The row hash lets the range partitioner cut a very frequent key over several files instead
+    of sending it to one writer task.
     """
     if key is not None:
-        df = df.repartition(F.col(key))
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        df = df.repartitionByRange(F.col(key), spread).sortWithinPartitions(key)
     df.write.mode(mode).parquet(path)
 
 

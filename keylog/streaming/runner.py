@@ -53,9 +53,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_by_key(changes: DataFrame, key: str) -> DataFrame:
-    """Table of a changelog sink: per key, the row written by the latest micro-batch."""
-    latest = changes.groupBy(key).agg(F.max("batch_id").alias("_b"))
-    return changes.join(latest, on=key).where(F.col("batch_id") == F.col("_b")).drop("_b", "batch_id")
+    """Table of a changelog sink: per key, the row written by the latest micro-batch.
+
+    One aggregate (a key has at most one row per batch, so no group grows with the data).
+    """
+    values = [c for c in changes.columns if c not in (key, "batch_id")]
+    latest = changes.groupBy(key).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
+    return latest.select(key, *[F.col("_l")[c].alias(c) for c in values])
 
 
 # ---------------------------------------------------------------------------------------------
