@@ -1,8 +1,7 @@
 """Streaming favourite-colour counts, with retractions.
 
-The pipeline has the shape of the original application: valid votes are re-keyed by user and
-persisted to an intermediate folder (``start_user_colors``), which a second query reads back
-as a table. Per-user state turns each vote into signed changes (leave the old colour, join the
+Valid votes are re-keyed by user and persisted to an intermediate folder
+(``start_user_colors``), which a second query reads back as a table. Per-user state turns each vote into signed changes (leave the old colour, join the
 new one); Spark refuses to regroup an aggregated stream by another key, and a plain regroup
 would never decrement, so the signed changes are what make counts fall.
 

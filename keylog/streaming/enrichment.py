@@ -4,9 +4,9 @@
   user; per-user state holds the live profile (or a tombstone) and the order of the last
   applied record, so each purchase sees the profile live when it arrived. Profile changes
   emit nothing. Each micro-batch is written to the left-join and the inner-join outputs.
-* ``start_enrich_live``: the way the original application actually runs: each micro-batch of
-  purchases is joined to the profile table as it is read at that moment (a replicated table
-  refreshed alongside the stream), with no time alignment.
+* ``start_enrich_live``: each micro-batch of purchases is joined to the profile table as it is
+  read at that moment (a replicated table refreshed alongside the stream), with no time
+  alignment, so a profile change and a purchase close together may race.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Compare a Spark result with the DuckDB reference statement for the same query."""
+"""Compare a Spark result with the DuckDB expected-result statement for the same query."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Bank balance jobs on the balance sequence worked out from the original application."""
+"""Bank balance jobs on a transaction sequence with late, pre-epoch and re-keyed records."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Favourite-colour jobs on the retraction sequence worked out from the original application."""
+"""Favourite-colour jobs on a vote sequence with changes, invalid votes and repeated votes."""
 
 from __future__ import annotations
 

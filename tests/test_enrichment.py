@@ -1,4 +1,4 @@
-"""Purchase enrichment on the scripted user/purchase sequence of the original demo."""
+"""Purchase enrichment on a scripted sequence of profile changes, deletes and purchases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each batch job equals its DuckDB reference statement over the sf0.01 and odd tables."""
+"""Each batch job equals its DuckDB expected-result statement over the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -7,20 +7,20 @@ import os
 import pytest
 
 from keylog.plans import balances, colors, enrichment, profiles, topics, words
-from keylog.plans.sql import reference_sql
+from keylog.plans.sql import expected_sql
 from tests.oracle import diff
 
 JOBS = {
     name: getattr(mod, name)
     for mod in (balances, colors, enrichment, profiles, topics, words)
-    for name in reference_sql()
+    for name in expected_sql()
     if hasattr(mod, name) and callable(getattr(mod, name))
 }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_equals_reference(spark, data_root, folder, name):
+def test_job_equals_expected_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    got, want, extra, missing = diff(JOBS[name](spark, data_dir), reference_sql()[name], data_dir)
+    got, want, extra, missing = diff(JOBS[name](spark, data_dir), expected_sql()[name], data_dir)
     assert (extra[:5], missing[:5]) == ([], []) and got == want

@@ -1,4 +1,4 @@
-"""Word-count jobs on small built logs, including the two original application tests."""
+"""Word-count jobs on small built logs: per-occurrence counts, case folding and odd lines."""
 
 from __future__ import annotations
 
