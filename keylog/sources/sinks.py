@@ -1,13 +1,15 @@
-"""Writing job outputs."""
+"""Writing job outputs. Nothing here deletes or overwrites existing data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``.
+def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path`` (a new folder unless ``mode`` says otherwise).
 
     With ``key``, the output is clustered by key: rows are range-partitioned on the key and a
     hash of the whole row, then sorted by key, so each key's records sit in consecutive files.
@@ -21,9 +23,33 @@ def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "o
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to ``path/batch_id=<n>``, replacing an earlier attempt of it.
+    """Write one micro-batch attempt to a new folder ``path/batch_id=<n>/attempt=<id>``.
+
+    A micro-batch re-run after a crash between writing and committing writes the same rows
+    again under a new attempt; readers take exactly one complete attempt per batch
+    (``complete_batches``), so the output holds every batch exactly once and no earlier
+    attempt has to be removed.
+    """
+    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def complete_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of one complete attempt per micro-batch under ``path``, with their ``batch_id``.
 
-    A micro-batch that is re-run after a crash between writing and committing overwrites its
-    own folder, so the output holds every batch exactly once.
+    An attempt is complete once its ``_SUCCESS`` marker exists; among complete attempts of a
+    batch (identical rows) the first by name is read. The listing has one entry per attempt.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt_dir = status.getPath().getParent()
+        batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+        attempt = attempt_dir.getName().split("=", 1)[1]
+        if batch not in chosen or attempt < chosen[batch]:
+            chosen[batch] = attempt
+    keys = [f"{b}/{a}" for b, a in chosen.items()]
+    rows = spark.read.parquet(path)
+    picked = rows.where(F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys))
+    return picked.drop("attempt")

@@ -1,8 +1,8 @@
 """Running Structured Streaming jobs over landed-topic folders, and reading their outputs.
 
-Sinks write each micro-batch to ``<out>/batch_id=<n>`` and overwrite that folder when the batch
-is re-run (after a crash between writing and committing), so outputs hold every batch exactly
-once. Changelog outputs (one row per key changed in a batch) are read back as a table by
+Sinks write each micro-batch attempt to its own folder under ``<out>/batch_id=<n>``; a batch
+re-run after a crash between writing and committing writes a second, identical attempt, and
+readers take one complete attempt per batch, so outputs hold every batch exactly once. Changelog outputs (one row per key changed in a batch) are read back as a table by
 keeping, per key, the row of the latest batch.
 """
 
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keylog.sources.sinks import write_batch
+from keylog.sources.sinks import complete_batches, write_batch
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
 def batch_folder_writer(path: str) -> BatchWriter:
-    """``foreachBatch`` function writing each micro-batch to its own, replaceable folder."""
+    """``foreachBatch`` function writing each micro-batch attempt to its own new folder."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, path, batch_id)
@@ -48,8 +48,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All micro-batch outputs of a sink folder, with their ``batch_id``."""
-    return spark.read.parquet(path)
+    """All micro-batch outputs of a sink folder (one complete attempt each), with ``batch_id``."""
+    return complete_batches(spark, path)
 
 
 def latest_by_key(changes: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,7 @@ def _changelog(seed, n=400):
     rows = []
     for i in range(n):
         user = rng.choice(["guest"] * 5 + [f"u{j}" for j in range(30)] + [None])
+        # made-up profile text; a fifth of the changes are deletes
         value = None if rng.random() < 0.2 else f"First=F{i},Last=L"
         ts = BASE + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 30))
         rows.append((i, rng.randint(0, 2), i, ts, user, value))

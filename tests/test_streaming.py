@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 
 import pytest
 
 from keylog.plans import balances as batch_balances
 from keylog.streaming import balances, colors, enrichment, profiles, topics, words
-from keylog.streaming.runner import await_all, batch_folder_writer
+from keylog.streaming.runner import await_all, batch_folder_writer, read_batches
 from tests.test_colors import VOTES
 from tests.test_enrichment import SCRIPT
 from tests.topics import BASE, topic_rows, write_stream_files, write_topic
@@ -37,7 +38,7 @@ def test_word_count_stream(spark, scratch_dir, cuts):
     await_all(words.start_word_count(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=1))
     got = {r.word: r["count"] for r in words.word_count_table(spark, f"{scratch_dir}/out").collect()}
     assert got == {"testing": 2, "kafka": 5, "streams": 1, "again": 1, "": 1, "a": 1}
-    assert spark.read.parquet(f"{scratch_dir}/out/rejected").count() == 1
+    assert read_batches(spark, f"{scratch_dir}/out/rejected").count() == 1
 
 
 def test_word_count_resumes_on_its_checkpoint(spark, scratch_dir):
@@ -65,6 +66,7 @@ def test_word_count_each_stream(spark, scratch_dir, cuts):
 def _txns():
     def tx(key, amount, second):
         return (key, json.dumps({"name": key, "amount": amount, "time": f"2024-01-01T00:00:{second:02d}Z"}))
+    # made-up transactions, two of them deliberately invalid
     records = [tx("a", 5, 10), tx("b", 1, 1), tx("a", 7, 5), (None, "{}"), ("a", "not json"), tx("b", 2, 9), tx("a", -1, 30)]
     return topic_rows(records)
 
@@ -161,3 +163,5 @@ def test_topic_mirror_survives_a_crash(spark, scratch_dir):
     await_all([topics.start_topic_mirror(spark, f"{scratch_dir}/in", "purchases", f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=1)])
     out = topics.mirror_output(spark, f"{scratch_dir}/out").collect()
     assert sorted(r.log_offset for r in out) == list(range(10))
+    # the crashed batch was written twice; the output reads one of its attempts
+    assert len(glob.glob(f"{scratch_dir}/out/batch_id=1/attempt=*/_SUCCESS")) == 2
