@@ -149,6 +149,30 @@ def favorite_color_at(spark: SparkSession, data_dir: str, at: dt.datetime = DEFA
     return color_counts_df(valid_votes_df(parsed_votes_df(votes)))
 
 
+def color_versions_df(valid: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Each valid vote with the span in which it was its user's current colour.
+
+    The scan runs in reverse log order, so "the vote seen just before" is the user's next one.
+    """
+    scanned = keyed_scan(
+        valid,
+        key="voter",
+        order=[F.col(c).desc() for c in LOG_ORDER],
+        carries=[LastSeen("_next", "append_ts", exclusive=True)],
+        dedupe=list(RECORD_ID),
+        num_partitions=num_partitions,
+    )
+    return scanned.select(
+        "topic_part", "log_offset", "voter", "color",
+        F.col("append_ts").alias("valid_from"), F.col("_next").alias("valid_to"),
+    )
+
+
+def user_color_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid vote with the time span in which it was the user's favourite colour."""
+    return color_versions_df(valid_votes_df(_parsed(spark, data_dir)))
+
+
 def favorite_color_each(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rise and fall of every colour count, one row per signed change."""
     return running_color_counts_df(vote_deltas_df(valid_votes_df(_parsed(spark, data_dir))))

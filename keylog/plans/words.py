@@ -10,6 +10,8 @@ shuffle of the text is needed there.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,16 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words_df(tokens_df(lines_df(spark, data_dir)))
 
 
+DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+
+
+def word_count_at(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Word counts as they stood at ``at``: lines appended at or before it (filter reaches the scan)."""
+    lines = read_topic(spark, data_dir, "text_lines").where(F.col("append_ts") <= F.lit(at))
+    lines = lines.select("topic_part", "log_offset", "append_ts", "line").distinct()
+    return count_words_df(tokens_df(lines))
+
+
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line split into its case-folded tokens, one row per token."""
     return tokens_df(lines_df(spark, data_dir)).select("topic_part", "log_offset", "pos", "token")
