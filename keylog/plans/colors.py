@@ -51,12 +51,16 @@ def current_colors_df(valid: DataFrame) -> DataFrame:
 def color_counts_df(valid: DataFrame) -> DataFrame:
     """Users per current colour, for every colour that ever had a valid vote (zeros kept).
 
-    The set of voted colours is bounded by the allow-list, so joining it is cheap.
+    One aggregate per voter gives the latest colour and the set of colours the voter ever
+    chose (bounded by the allow-list). Exploding the set and counting the voters whose latest
+    colour is the one exploded gives every voted colour exactly once, emptied colours at 0,
+    in a single pass with no join.
     """
-    counts = current_colors_df(valid).groupBy("color").agg(F.count(F.lit(1)).alias("_n"))
-    ever = valid.select("color").distinct()
-    return ever.join(F.broadcast(counts), "color", "left").select(
-        "color", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("count")
+    packed = F.struct(*[F.col(c) for c in LOG_ORDER], F.col("color"))
+    per_voter = valid.groupBy("voter").agg(F.max(packed).alias("_l"), F.collect_set("color").alias("_ever"))
+    pairs = per_voter.select(F.explode("_ever").alias("color"), F.col("_l.color").alias("_current"))
+    return pairs.groupBy("color").agg(
+        F.sum(F.when(F.col("color") == F.col("_current"), 1).otherwise(0)).cast("bigint").alias("count")
     )
 
 

@@ -64,3 +64,16 @@ def test_reverse_order_gives_next_row(spark):
     res = keyed_scan(df, "k", [F.col("o").desc()], [LastSeen("nxt", "v", exclusive=True)], num_partitions=4).collect()
     got = {r.o: r.nxt for r in res}
     assert got[0] == "v1" and got[48] == "v49" and got[49] is None
+
+
+def test_hot_key_is_spread_over_partitions(spark):
+    # one key holds two thirds of the rows; the scan must not give it to a single task
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).otherwise(F.lit("hot")).alias("k"),
+        F.col("id").alias("o"),
+    )
+    res = keyed_scan(df, "k", ["o"], [RunningCount("n")], num_partitions=8)
+    parts = res.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts >= 5
+    top = res.where(F.col("k") == "hot").agg(F.max("n")).first()[0]
+    assert top == 20000
