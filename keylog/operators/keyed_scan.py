@@ -255,15 +255,16 @@ def keyed_scan(
 
     ``order`` must make rows of a key totally ordered (include a record id). ``dedupe`` names
     columns on which two neighbouring rows are the same record; such copies are dropped.
-    ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``; it is passed explicitly so
-    adaptive execution keeps the range partitions intact, which the partition summary relies on.
+    ``num_partitions`` defaults to ``scan_partitions(df)`` (input size over the advisory partition
+    size, at least ``spark.sql.shuffle.partitions``); it is fixed explicitly so adaptive execution
+    keeps the range partitions intact, which the partition summary relies on.
 
     Range partitioning first samples its input, which computes the input once more. When the
     input is expensive (JSON parsing, another scan), ``isolate_input`` hash-partitions it on the
     ``dedupe`` columns first, so both the sample and the range shuffle read narrow shuffle files.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or scan_partitions(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     where_cols: dict[str, str] = {}
     base = df
@@ -368,6 +369,32 @@ def keyed_scan(
     return joined.select(*result_cols)
 
 
+_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def _bytes(text: str) -> int:
+    text = text.strip().lower().rstrip("b") or "0"
+    unit = text[-1] if text[-1] in _UNITS else "b"
+    return int(float(text[:-1] if unit != "b" else text) * _UNITS[unit])
+
+
+def scan_partitions(df: DataFrame) -> int:
+    """Range partitions for a scan of ``df``: its estimated size over the advisory partition size.
+
+    Explicitly numbered partitions are not resized by adaptive execution, so the count is taken
+    from the optimizer's size estimate (the input files for a Parquet scan), never fewer than
+    ``spark.sql.shuffle.partitions``. Without an estimate, that setting is used.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    except Exception:
+        return base
+    return max(base, min(-(-size // max(target, 1)), 1_000_000))
+
+
 def _arrow_field(f: T.StructField) -> pa.Field:
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -77,3 +77,17 @@ def test_hot_key_is_spread_over_partitions(spark):
     assert parts >= 5
     top = res.where(F.col("k") == "hot").agg(F.max("n")).first()[0]
     assert top == 20000
+
+
+def test_partition_count_follows_input_size(spark, sf001):
+    from keylog.operators.keyed_scan import scan_partitions
+    from keylog.sources.topics import read_topic
+
+    df = read_topic(spark, sf001, "txn_log")
+    base = scan_partitions(df)
+    assert base == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    try:
+        assert scan_partitions(df) > base
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
