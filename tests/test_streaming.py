@@ -165,3 +165,18 @@ def test_topic_mirror_survives_a_crash(spark, scratch_dir):
     assert sorted(r.log_offset for r in out) == list(range(10))
     # the crashed batch was written twice; the output reads one of its attempts
     assert len(glob.glob(f"{scratch_dir}/out/batch_id=1/attempt=*/_SUCCESS")) == 2
+
+
+def test_live_enrichment_equals_replay_when_the_table_is_landed(spark, scratch_dir):
+    from keylog.plans import enrichment as batch_enrichment
+
+    users, buys = _script_rows()
+    write_topic(spark, scratch_dir, "profile_changes", users)
+    write_topic(spark, scratch_dir, "purchases", buys)
+    write_stream_files(spark, f"{scratch_dir}/buys", "purchases", buys, [2, 4])
+    await_all([enrichment.start_enrich_live(spark, scratch_dir, f"{scratch_dir}/buys", f"{scratch_dir}/out",
+                                            f"{scratch_dir}/ck", max_files_per_trigger=1)])
+    for which, replay in [("left", batch_enrichment.enrich_purchases_left_final), ("inner", batch_enrichment.enrich_purchases_inner_final)]:
+        got = sorted(tuple(r) for r in enrichment.enrichment_output(spark, f"{scratch_dir}/out", which).collect())
+        want = sorted(tuple(r) for r in replay(spark, scratch_dir).collect())
+        assert got == want
