@@ -379,20 +379,25 @@ def _bytes(text: str) -> int:
 
 
 def scan_partitions(df: DataFrame) -> int:
-    """Range partitions for a scan of ``df``: its estimated size over the advisory partition size.
+    """Range partitions for a scan of ``df``: its input size over the advisory partition size.
 
-    Explicitly numbered partitions are not resized by adaptive execution, so the count is taken
-    from the optimizer's size estimate (the input files for a Parquet scan), never fewer than
-    ``spark.sql.shuffle.partitions``. Without an estimate, that setting is used.
+    Explicitly numbered partitions are not resized by adaptive execution, so the count follows
+    the size of the data ``df`` reads: the optimizer's estimates of the plan's leaf relations
+    (file sizes for Parquet). Estimates above leaves are not used, since unknown operators and
+    joins make them meaningless. Never fewer than ``spark.sql.shuffle.partitions``, which is
+    also the fallback when a leaf has no estimate.
     """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
         target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
     except Exception:
         return base
-    return max(base, min(-(-size // max(target, 1)), 1_000_000))
+    if not sizes or max(sizes) >= 1 << 60:
+        return base
+    return max(base, min(-(-sum(sizes) // max(target, 1)), 100_000))
 
 
 def _arrow_field(f: T.StructField) -> pa.Field:
