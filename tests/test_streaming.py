@@ -180,3 +180,19 @@ def test_live_enrichment_equals_replay_when_the_table_is_landed(spark, scratch_d
         got = sorted(tuple(r) for r in enrichment.enrichment_output(spark, f"{scratch_dir}/out", which).collect())
         want = sorted(tuple(r) for r in replay(spark, scratch_dir).collect())
         assert got == want
+
+
+def test_stream_state_in_rocksdb(spark, scratch_dir):
+    from keylog.session import RECOMMENDED_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        write_stream_files(spark, f"{scratch_dir}/in", "text_lines", topic_rows(LINES), [2])
+        await_all(words.start_word_count(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=1))
+        await_all([words.start_word_count_each(spark, f"{scratch_dir}/in", f"{scratch_dir}/each", f"{scratch_dir}/ck2", max_files_per_trigger=1)])
+    finally:
+        spark.conf.unset(key)
+    got = {r.word: r["count"] for r in words.word_count_table(spark, f"{scratch_dir}/out").collect()}
+    assert got["kafka"] == 5
+    assert words.word_count_each_output(spark, f"{scratch_dir}/each").count() == 11
