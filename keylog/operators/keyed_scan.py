@@ -260,8 +260,8 @@ def keyed_scan(
     keeps the range partitions intact, which the partition summary relies on.
 
     Range partitioning first samples its input, which computes the input once more. When the
-    input is expensive (JSON parsing, another scan), ``isolate_input`` hash-partitions it on the
-    ``dedupe`` columns first, so both the sample and the range shuffle read narrow shuffle files.
+    input is expensive (JSON parsing, another scan), ``isolate_input`` puts a de-duplicating hash
+    aggregate in front, so both the sample and the range shuffle read its narrow shuffle files.
     """
     spark = df.sparkSession
     n = num_partitions or scan_partitions(df)
@@ -273,7 +273,9 @@ def keyed_scan(
             where_cols[c.name] = _WHERE + c.name
             base = base.withColumn(where_cols[c.name], c.where)
     if isolate_input:
-        base = base.repartition(n, *[F.col(c) for c in (dedupe or [key])])
+        # A hash aggregate, not a repartition: Catalyst folds a repartition into the range
+        # repartition above it. Identical rows are copies, which the scan would drop anyway.
+        base = base.distinct()
     in_schema = base.schema
     key_type = in_schema[key].dataType
     prepared = (
