@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.llm.components import connected_components
-from keylog.llm.settle import settled
+from keylog.llm.settle import broadcast_if_small, keep_one, settled
 from keylog.llm.shingles import band_keys, set_key, shingle_sets, super_minhash
 
 #: Slots of a signature, and how many of them make a band. Two sets with a similarity of 0.8 share
 #: none of the 32 bands once in 20 million cases.
 SLOTS, BAND_ROWS = 128, 4
-#: Up to so many rows (tens of MB), a table of candidates is broadcast; beyond, it is shuffled.
-BROADCAST_ROWS = 500_000
 #: A block of a group of candidates holds about so many texts, and so many shingles.
 BLOCK_TEXTS, MOST_BLOCK_TEXTS, BLOCK_SHINGLES = 128, 4096, 1_000_000
 
@@ -33,6 +31,7 @@ def _profiles(words: int):
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],
+                        "text_key": part["text_key"],
                         "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                         "set_key": pa.array([set_key(s) if len(s) else None for s in sets], pa.binary()),
                         "bands": pa.ListArray.from_arrays(
@@ -85,7 +84,8 @@ def near_duplicates(
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
-    (the smallest id reachable over links, its own included) and ``kept`` (whether that is its own).
+    (the smallest id reachable over links, its own included), ``kept`` (whether that is its own) and
+    ``text_key`` (64-bit hash of the text, which tells rows with the same id apart).
 
     Words are separated by ASCII white space, and A-Z count as a-z. Texts with the same set form one
     class. Classes that share a signature band fall into a group of candidates, and within a group
@@ -97,8 +97,9 @@ def near_duplicates(
     component is null and it is kept. Rows that repeat an id and a text are all marked alike. Other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    keyed = source.withColumn("text_key", F.xxhash64("text"))
     profiles = settled(
-        source.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_key binary, bands array<long>")
+        keyed.mapInArrow(_profiles(words), "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>")
     )
     classes = settled(
         profiles.where("set_key is not null")
@@ -113,8 +114,8 @@ def near_duplicates(
     candidates = in_band.select("node", F.struct("band").alias("at")).join(shared, "at").select("node", "least").distinct()
     groups = connected_components(candidates, "node", "least")
 
-    members = settled(
-        groups.join(classes.drop("bands"), "node").select("component", "set_key", "n_shingles", F.col("doc_id").alias("first_id"))
+    members = groups.join(classes.drop("bands"), "node").select(
+        "component", "set_key", "n_shingles", F.col("doc_id").alias("first_id")
     )
     # Ever more blocks up to 32, then ever larger blocks up to their bound, then again more blocks.
     fitting = F.greatest(F.lit(BLOCK_TEXTS), F.least(F.lit(MOST_BLOCK_TEXTS), F.col("texts") / 32))
@@ -129,9 +130,7 @@ def near_duplicates(
     )
     members = members.withColumn("at", F.struct("component")).join(sizes, "at").drop("at")
     members = members.withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-    if members.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
-    texts = source.join(members, F.col("doc_id").eqNullSafe(F.col("first_id"))).withColumn(
+    texts = source.join(broadcast_if_small(members), F.col("doc_id").eqNullSafe(F.col("first_id"))).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     units = texts.select(
@@ -146,11 +145,15 @@ def near_duplicates(
     named = named.withColumn("at", F.struct("component")).join(smallest, "at").select(F.col("node").alias("set_key"), "component_id")
     labels = classes.select("set_key", "doc_id").join(named, "set_key", "left")
     labels = labels.select(F.struct("set_key").alias("at"), F.coalesce("component_id", "doc_id").alias("component_id"))
-    out = profiles.select("doc_id", "n_shingles", F.struct("set_key").alias("at")).join(labels, "at", "left")
+    out = profiles.select("doc_id", "text_key", "n_shingles", F.struct("set_key").alias("at")).join(labels, "at", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    kept = F.col("doc_id").eqNullSafe(component).alias("kept")
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), kept, "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, the one with the smallest id."""
+    return keep_one(docs, near_duplicates(docs), F.xxhash64(F.col("text").cast("string")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Up to so many narrow rows (tens of MB), a table is sent to all executors for a join.
+BROADCAST_ROWS = 500_000
 
 
 def prepare(spark: SparkSession) -> None:
@@ -20,3 +24,25 @@ def settled(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder."""
     prepare(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The table of narrow rows, settled, and marked for a broadcast join if it is counted to be
+    small. Beyond that it joins by a shuffle."""
+    df = settled(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def keep_one(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``text_key``, ``kept``) keeps, one of each
+    that repeats an id and text. ``key`` computes ``text_key`` from ``docs``.
+
+    Only the short list of exceptions is joined: texts are not shuffled while it is small.
+    """
+    counted = verdicts.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    exceptions = broadcast_if_small(counted.where("repeated or not kept").select(F.struct("doc_id", "text_key").alias("at"), "kept"))
+    at = F.struct(F.col("doc_id"), key.alias("text_key"))
+    single = docs.join(exceptions.select("at"), at.eqNullSafe(F.col("at")), "left_anti")
+    repeated = docs.join(exceptions.where("kept").select("at"), at.eqNullSafe(F.col("at")), "left_semi")
+    chosen = repeated.groupBy(at.alias("at")).agg(F.min_by(F.struct(*repeated.columns), F.lit(0)).alias("row"))
+    return single.union(chosen.select("row.*"))

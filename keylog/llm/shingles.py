@@ -44,8 +44,18 @@ def _base_powers(size: int, inverse: bool = False) -> np.ndarray:
     return known
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, A-Z folded to a-z, and the byte at which the word starts."""
+def _first_bytes(inside: np.ndarray, starts: np.ndarray, count: int):
+    """For the first, second, ... byte of all words: where it is, and which words have it."""
+    alive = np.ones(len(starts), bool)
+    for i in range(count):
+        at = np.minimum(starts + i, len(inside) - 1)
+        alive = alive & inside[at] & (starts + i < len(inside))
+        yield at, alive
+
+
+def word_hashes(text: bytes, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, A-Z folded to a-z, and the byte at which the word starts. With
+    ``stem``, only the first so many bytes of each word count."""
     raw = np.frombuffer(text, np.uint8)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -56,7 +66,11 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.zeros(0, np.uint64), starts
     # A polynomial over all bytes, cut at the words and moved back to power 0.
-    sums = np.add.reduceat(_BYTE_CODES[raw] * _base_powers(len(raw))[: len(raw)], starts)
+    powered = _BYTE_CODES[raw] * _base_powers(len(raw))[: len(raw)]
+    if stem:
+        sums = sum(np.where(alive, powered[at], np.uint64(0)) for at, alive in _first_bytes(inside, starts, stem))
+    else:
+        sums = np.add.reduceat(powered, starts)
     return mix(sums * _base_powers(len(raw), inverse=True)[starts]), starts
 
 
@@ -78,14 +92,20 @@ def _chunks(texts: list[bytes]):
         yield texts[start:]
 
 
+def words_of_texts(texts: list[bytes | None], stem: int = 0):
+    """Chunk by chunk of texts, the hashes of all their words, or stems of them, and where each text's
+    words begin, with the end as last entry."""
+    for chunk in _chunks([text or b"" for text in texts]):
+        hashed, starts = word_hashes(b" ".join(chunk), stem)
+        lengths = np.array([len(text) + 1 for text in chunk])
+        yield hashed, np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths))))
+
+
 def shingle_sets(texts: list[bytes | None], words: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``words`` words. A text with fewer
     words gives its whole word sequence as one shingle; one without words, or null, gives none."""
     out = []
-    for chunk in _chunks([text or b"" for text in texts]):
-        hashed, starts = word_hashes(b" ".join(chunk))
-        lengths = np.array([len(text) + 1 for text in chunk])
-        cuts = np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths))))
+    for hashed, cuts in words_of_texts(texts):
         runs = np.zeros(max(0, len(hashed) - words + 1), np.uint64)
         for i in range(words):
             runs = runs * _GOLDEN + hashed[i : i + len(runs)]

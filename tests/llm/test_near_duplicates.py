@@ -60,7 +60,7 @@ def _rows() -> list[tuple]:
 def test_same_groups_as_all_pairs(spark, words):
     rows = _rows()
     docs = spark.createDataFrame([(*row, "x", None) for row in rows], SCHEMA)
-    assert {tuple(row) for row in near_duplicates(docs, words).collect()} == _brute_force(rows, words)
+    assert {tuple(row)[:4] for row in near_duplicates(docs, words).collect()} == _brute_force(rows, words)
 
 
 def test_large_group_is_cut_into_blocks(spark):
