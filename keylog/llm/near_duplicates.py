@@ -88,9 +88,10 @@ def near_duplicates(
     ``text_key`` (64-bit hash of the text, which tells rows with the same id apart).
 
     Words are separated by ASCII white space, and A-Z count as a-z. Texts with the same set form one
-    class. Classes that share a signature band fall into a group of candidates, and within a group
-    all pairs are compared by their full sets, so no link rests on an estimate. A large group is cut
-    into blocks, and each pair of blocks is a unit of work of bounded size.
+    class. The classes with the same band of signature values form a group of candidates, named by its
+    least class; groups with the same name are one. Within a group all pairs are compared by their full
+    sets, so no link rests on an estimate. A large group is cut into blocks, and each pair of blocks is
+    a unit of work of bounded size.
 
     Null, empty and blank texts have no shingles and are linked with nothing. Shorter texts than
     ``words`` words count as one shingle. A row without an id can lend no id to its group; alone, its
@@ -109,34 +110,27 @@ def near_duplicates(
     )
 
     in_band = classes.select("node", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    shared = shared.select(F.struct("band").alias("at"), "least")
-    candidates = in_band.select("node", F.struct("band").alias("at")).join(shared, "at").select("node", "least").distinct()
-    groups = connected_components(candidates, "node", "least")
+    shared = in_band.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("most")).where("pivot < most")
+    shared = shared.select(F.struct("band").alias("at"), "pivot")
+    candidates = in_band.select("node", F.struct("band").alias("at")).join(shared, "at").select("node", "pivot").distinct()
 
-    members = groups.join(classes.drop("bands"), "node").select(
-        "component", "set_key", "n_shingles", F.col("doc_id").alias("first_id")
+    members = settled(
+        candidates.join(classes.drop("bands"), "node").select("pivot", "set_key", "n_shingles", F.col("doc_id").alias("first_id"))
     )
     # Ever more blocks up to 32, then ever larger blocks up to their bound, then again more blocks.
     fitting = F.greatest(F.lit(BLOCK_TEXTS), F.least(F.lit(MOST_BLOCK_TEXTS), F.col("texts") / 32))
-    sizes = (
-        members.groupBy("component")
-        .agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
-        .where("texts > 1")
-        .select(
-            F.struct("component").alias("at"),
-            F.ceil(F.greatest(F.col("texts") / fitting, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
-        )
-    )
-    members = members.withColumn("at", F.struct("component")).join(sizes, "at").drop("at")
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("texts") / fitting, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = sizes.select(F.struct("pivot").alias("at"), blocks.alias("blocks"))
+    members = members.withColumn("at", F.struct("pivot")).join(sizes, "at").drop("at")
     members = members.withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     texts = source.join(broadcast_if_small(members), F.col("doc_id").eqNullSafe(F.col("first_id"))).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     units = texts.select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_key", "text"
+        "pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_key", "text"
     )
-    links = units.groupBy("component", "low", "high").applyInPandas(_links_in_block(words, percent), "a binary, b binary")
+    links = units.groupBy("pivot", "low", "high").applyInPandas(_links_in_block(words, percent), "a binary, b binary")
     linked = connected_components(links)
 
     named = linked.join(classes.select(F.col("set_key").alias("node"), "doc_id"), "node")
