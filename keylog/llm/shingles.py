@@ -26,6 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 #: A code for each byte, that of a-z for A-Z, and 0 for those that end a word.
 _BYTE_CODES = np.where(_SPACES, np.uint64(0), mix((_LOWER.astype(np.uint64) + np.uint64(1)) * _GOLDEN))
+_RAW_CODES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _GOLDEN)
 _BASE = 0x5851F42D4C957F2D
 #: Texts are hashed together up to about so many bytes, which keeps the arrays in the CPU's cache.
 _CHUNK_BYTES = 1 << 18
@@ -74,6 +75,18 @@ def word_hashes(text: bytes, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums * _base_powers(len(raw), inverse=True)[starts]), starts
 
 
+def prefix_sums(text: bytes) -> np.ndarray:
+    """Sums from which ``substring_hashes`` gets the hash of any part of a text."""
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_RAW_CODES[np.frombuffer(text, np.uint8)] * _base_powers(len(text))[: len(text)], out=sums[1:])
+    return sums
+
+
+def substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from each start to its end; equal strings have equal hashes."""
+    return mix((sums[ends] - sums[starts]) * _base_powers(len(sums), inverse=True)[starts])
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     keep = np.ones(len(values), bool)
