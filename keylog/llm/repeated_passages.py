@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.llm.settle import broadcast_if_small, settled
-from keylog.llm.shingles import mix, prefix_sums, substring_hashes
+from keylog.llm.shingles import prefix_sums, substring_hashes
 
 #: Length of a repeated string, and of the part of a suffix by which samples are chosen.
 LENGTH, GRAM = 200, 64
@@ -63,8 +63,7 @@ def _all_segments(length: int):
                 found = [_segments(text, length) for text in _texts(part)]
                 doc = np.repeat(part["doc"].to_numpy(), [len(x[0]) for x in found])
                 first, last, sample, rank = (np.concatenate([x[i] for x in found]) for i in range(4))
-                tag = mix(doc.view(np.uint64) ^ mix(first.astype(np.uint64))).view(np.int64)
-                yield pa.record_batch([doc, first.astype(np.int32), last.astype(np.int32), sample, rank, tag], ["doc", "first", "last", "sample", "rank", "tag"])
+                yield pa.record_batch([doc, first.astype(np.int32), last.astype(np.int32), sample, rank], ["doc", "first", "last", "sample", "rank"])
 
     return segments
 
@@ -116,24 +115,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.col("text").cast("string")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64("doc_id", text).alias("doc"))
     segments = source.select("doc", "text").mapInArrow(
-        _all_segments(length), "doc long, first int, last int, sample long, rank long, tag long"
+        _all_segments(length), "doc long, first int, last int, sample long, rank long"
     )
-    ranks = settled(segments.groupBy("sample", "rank").agg(F.count("*").alias("places"), F.min("tag").alias("leader")))
-    buckets = ranks.groupBy("sample").agg(F.count("*").alias("ranks"), F.sum("places").alias("all")).where("all > 1")
-    buckets = buckets.select(F.struct("sample").alias("of"), "ranks")
+    tag = F.xxhash64("doc", "first")
+    ranks = segments.groupBy("rank").agg(F.min("sample").alias("sample"), F.count("*").alias("places"), F.min(tag).alias("leader"))
+    # With the same columns as above, the texts are read and the segments shuffled once for both.
+    buckets = ranks.groupBy("sample").agg(F.count("*").alias("ranks"), F.sum("places").alias("all"), F.max("leader").alias("any"))
+    buckets = buckets.where("all > 1 and any is not null").select(F.struct("sample").alias("of"), "ranks")
     shared = ranks.withColumn("of", F.struct("sample")).join(buckets, "of")
-    shared = shared.select(F.struct("sample", "rank").alias("at"), "places", "ranks", "leader")
-    marked = segments.withColumn("at", F.struct("sample", "rank")).join(shared, "at")
+    shared = settled(shared.select(F.struct("rank").alias("at"), "places", "ranks", "leader"))
+    marked = segments.select("doc", "first", "last", F.struct("rank").alias("at")).join(shared, "at")
     # A repeated segment is settled; one of its places stands for it among the windows of its bucket.
     closed = F.col("places") > 1
-    opened = (F.col("ranks") > 1) & (~closed | (F.col("tag") == F.col("leader")))
+    opened = (F.col("ranks") > 1) & (~closed | (tag == F.col("leader")))
     span = F.struct("first", "last")
     marks = settled(
         marked.groupBy("doc").agg(F.collect_list(F.when(closed, span)).alias("closed"), F.collect_list(F.when(opened, span)).alias("open"))
     )
     to_open = broadcast_if_small(marks.where(F.size("open") > 0).select("doc", "open"))
     windows = source.join(to_open, "doc").select("doc", "text", "open").mapInArrow(_single_windows(length), "doc long, at int, hash long")
-    windows = settled(windows)
     repeated = windows.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1").select(F.struct("hash").alias("of"))
     single = windows.withColumn("of", F.struct("hash")).join(repeated, "of").groupBy("doc").agg(F.collect_list("at").alias("single"))
     found = broadcast_if_small(marks.select("doc", "closed").join(single, "doc", "full"))
