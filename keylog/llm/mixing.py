@@ -86,7 +86,7 @@ def _solve(sizes: DataFrame, goals: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Decide how often each document stands in a mix whose sources meet their targets.
 
-    Returns the rows of ``docs`` with one more column, the struct ``mix``: ``size`` (words),
+    Returns the struct ``row``, with all columns of ``docs``, and the struct ``mix``: ``size`` (words),
     ``source_size``, ``target`` (words of its source in the corpus and in the mix), and ``copies``.
 
     Among all rates that meet the token constraints, those are taken that differ least from 1 in
@@ -127,16 +127,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source_col].alias("source"), size.alias("size"), draw.alias("draw"))
     row = with_rate(row.withColumn("length_class", length_class)).withColumn("of", F.struct("source")).join(broadcast_if_small(phases), "of")
     decided = F.struct("size", "source_size", "target", copies(F.col("phase")).alias("copies"))
-    return row.select("row", decided.alias("mix")).select("row.*", "mix")
+    return row.select("row", decided.alias("mix"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as its source's target asks for."""
-    return mix(docs).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))).alias("mix")).drop("mix")
+    return mix(docs).select("row", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What each row of the ``documents`` table gives to the mix, in words."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    decided = mix(docs.select("doc_id", "text", "source")).select("doc_id", "mix.*")
+    decided = mix(docs.select("doc_id", "text", "source")).select("row.doc_id", "mix.*")
     return decided.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -158,9 +158,8 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     return fit(samples, rows["toxic"].to_numpy().astype(float))
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1, computed from the whole text alone. Null and
-    empty texts get what the model gives to a text without terms."""
+def _scored_rows(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """``row``, a struct of all columns, and ``toxicity``."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,12 +169,18 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"))
     schema = f"row {packed.schema['row'].dataType.simpleString()}, toxicity double"
-    return packed.mapInArrow(scored, schema).select("row.*", "toxicity")
+    return packed.mapInArrow(scored, schema)
+
+
+def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """``docs`` with a column ``toxicity`` from 0 to 1, computed from the whole text alone; it replaces a
+    column of that name. Null and empty texts get what the model gives to a text without terms."""
+    return _scored_rows(docs.drop("toxicity"), model).select("row.*", "toxicity")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score as toxic; null and empty texts stay."""
-    return score_toxicity(docs, train(docs, labels)).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    return _scored_rows(docs, train(docs, labels)).where(F.col("toxicity") < THRESHOLD).select("row.*")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
