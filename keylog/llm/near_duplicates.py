@@ -117,8 +117,8 @@ def near_duplicates(
     members = settled(
         candidates.join(classes.drop("bands"), "node").select("pivot", "set_key", "n_shingles", F.col("doc_id").alias("first_id"))
     )
-    # Ever more blocks up to 32, then ever larger blocks up to their bound, then again more blocks.
-    fitting = F.greatest(F.lit(BLOCK_TEXTS), F.least(F.lit(MOST_BLOCK_TEXTS), F.col("texts") / 32))
+    # Ever more blocks up to 12, then ever larger blocks up to their bound, then again more blocks.
+    fitting = F.greatest(F.lit(BLOCK_TEXTS), F.least(F.lit(MOST_BLOCK_TEXTS), F.col("texts") / 12))
     sizes = members.groupBy("pivot").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("texts") / fitting, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     sizes = sizes.select(F.struct("pivot").alias("at"), blocks.alias("blocks"))
