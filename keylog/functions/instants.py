@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Text of a UTC instant: date, 'T', time, 0 to 9 fraction digits, then 'Z'.
 INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
-_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]'Z'"
+_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 
 
 def parse_instant_ms(text: Column) -> Column:

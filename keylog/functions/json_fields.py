@@ -22,7 +22,7 @@ def field_present(obj: Column, name: str) -> Column:
 def field_as_int(obj: Column, name: str) -> Column:
     """Field as an integer, leniently: decimals truncate toward zero, quoted numbers count as
     numbers, ``true`` is 1 and ``false`` 0; other text, JSON null, arrays and objects give 0."""
-    as_decimal = F.try_variant_get(obj, f"$.{name}", "decimal(38,9)")
+    as_decimal = F.try_variant_get(obj, f"$.{name}", "decimal(38,18)")
     return F.coalesce(as_decimal.try_cast("int"), F.lit(0))
 
 

@@ -267,6 +267,8 @@ def keyed_scan(
     n = num_partitions or scan_partitions(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     where_cols: dict[str, str] = {}
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        raise ValueError("a keyed scan reads one range shuffle twice and needs spark.sql.exchange.reuse=true")
     base = df
     for c in carries:
         if isinstance(c, LastSeen) and c.where is not None:

@@ -39,12 +39,13 @@ def start(df: DataFrame, writer: BatchWriter, checkpoint: str, output_mode: str,
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to finish; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait for every query to finish; at the first failure, stop the others and re-raise it."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
