@@ -45,7 +45,7 @@ def parse_transactions_df(txns: DataFrame) -> DataFrame:
     """
     # The parsed object and the instant are computed in their own projections: each is used
     # by several output columns, and a non-trivial expression is not re-inlined by Catalyst.
-    staged = txns.withColumn("_obj", parse_object(F.col("payload")))
+    staged = txns.withColumn("_obj", parse_object(F.col("payload"), "name", "amount", "time"))
     obj = F.col("_obj")
     staged = staged.withColumn("_time_ms", parse_instant_ms(field_as_text(obj, "time")))
     time_ms = F.col("_time_ms")

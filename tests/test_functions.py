@@ -67,15 +67,27 @@ def test_format_instant_ignores_session_zone(spark):
 def test_lenient_amounts(spark):
     payloads = ['{"amount":7.9}', '{"amount":"7"}', '{"amount":true}', '{"amount":false}', '{"amount":"x"}',
                 '{"amount":null}', '{"amount":-50.9}', '{"amount":"-397"}', '{"amount":[1]}', '{"amount":9999999.9}']
-    got = _one(spark, lambda c: field_as_int(parse_object(c), "amount"), payloads)
+    got = _one(spark, lambda c: field_as_int(parse_object(c, "amount"), "amount"), payloads)
     assert got == [7, 7, 1, 0, 0, 0, -50, -397, 0, 9999999]
 
 
+def test_amounts_are_exact_and_64_bit(spark):
+    payloads = ['{"amount":12.9999999999}', '{"amount":0.99999999999999999999}', '{"amount":3000000000}', '{"amount":"-3000000000"}',
+                '{"amount":1e3}', '{"amount":9223372036854775808}', '{"amount":1,"amount":2}', '{"amount":"true"}']
+    got = _one(spark, lambda c: field_as_int(parse_object(c, "amount"), "amount"), payloads)
+    assert got == [12, 0, 3000000000, -3000000000, 1000, 0, 2, 0]
+
+
 def test_missing_field_differs_from_json_null(spark):
-    got = _one(spark, lambda c: field_present(parse_object(c), "amount"), ['{"amount":null}', '{"x":1}'])
+    got = _one(spark, lambda c: field_present(parse_object(c, "amount"), "amount"), ['{"amount":null}', '{"x":1}'])
     assert got == [True, False]
 
 
 def test_parse_object_rejects_non_objects(spark):
-    got = _one(spark, lambda c: parse_object(c).isNull(), ['[1]', '"s"', '{"a":', '{"a":1}', ' {"a":1}'])
+    got = _one(spark, lambda c: parse_object(c, "a").isNull(), ['[1]', '"s"', '{"a":', '{"a":1}', ' {"a":1}'])
     assert got == [True, True, True, False, False]
+
+
+def test_parse_object_rejects_text_behind_the_object(spark):
+    texts = ['{"a":1} more', '{"a":1}{"a":2}', '{"a":1}}', '{"a":1}]', '{"a":1},"b":2', '{"a":1},{"a":2}', '{"a":1} \n']
+    assert _one(spark, lambda c: parse_object(c, "a").isNull(), texts) == [True] * 6 + [False]

@@ -16,7 +16,7 @@ def _plan(df) -> str:
 def test_json_is_parsed_once(spark, sf001):
     valid = parse_transactions_df(read_topic(spark, sf001, "txn_log")).where(F.col("status") == "valid")
     plan = valid._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
