@@ -7,17 +7,18 @@ at the same place, with far fewer samples than a cover by residues needs.
 
 Windows are dealt to buckets by their sampled suffix. Neighbouring windows with the same sample are one
 segment, ranked by its whole string, so that long repeats are settled by two ranks and never window by
-window. Only segments that share a sample but not a rank are taken apart into windows.
+window. Segments that share a sample but not a rank are cut into a few blocks of windows. All windows of
+a block hold the same core of bytes, so only blocks whose core occurs again are taken apart into windows.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.llm.settle import broadcast_if_small, settled
@@ -25,14 +26,19 @@ from keylog.llm.shingles import prefix_sums, substring_hashes
 
 #: Length of a repeated string, and of the part of a suffix by which samples are chosen.
 LENGTH, GRAM = 200, 64
+#: Blocks of windows that a segment is cut into at most.
+BLOCKS = 4
 _PLACE_BITS = 24
+#: Texts handled together in a task.
+_TEXTS = 200
 
 
 def _segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """First and last window of each segment, its sample's hash, and its rank."""
+    """Each segment's place, its sample's hash, and its rank. A place holds the first window in its upper
+    half, then the distance to the last one, then the distance from there to the sample."""
     windows = len(text) - length + 1
     if windows < 1:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 3
     sums = prefix_sums(text)
     starts = np.arange(len(text) - GRAM + 1)
     bits = np.uint64(max(_PLACE_BITS, len(text).bit_length()))
@@ -48,62 +54,97 @@ def _segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     sample = (least[:windows] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     first = np.flatnonzero(np.diff(sample, prepend=-1))
     last = np.append(first[1:], windows) - 1
-    return first, last, grams[sample[first]].view(np.int64), substring_hashes(sums, first, last + length).view(np.int64)
+    sample = sample[first]
+    place = first << 32 | (last - first) << 16 | (sample - last)
+    return place, grams[sample].view(np.int64), substring_hashes(sums, first, last + length).view(np.int64)
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [text.as_buffer().to_pybytes() if text.is_valid else b"" for text in batch["text"]]
+def _blocks(text: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of windows (first and last, in the halves of a number) of the segments at ``places``, and
+    the hash of the bytes that all windows of a run hold. Runs are cut at set distances from the sample."""
+    first = places >> 32
+    last = first + (places >> 16 & 0xFFFF)
+    sample = last + (places & 0xFFFF)
+    width = -(-(length - GRAM + 1) // BLOCKS)
+    end = sample[:, None] - width * np.arange(BLOCKS)
+    start = end - width + 1
+    low, high = np.maximum(start, first[:, None]), np.minimum(end, last[:, None])
+    some = low <= high
+    return (low << 32 | high)[some], substring_hashes(prefix_sums(text), end[some], start[some] + length).view(np.int64)
 
 
-def _all_segments(length: int):
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                found = [_segments(text, length) for text in _texts(part)]
-                doc = np.repeat(part["doc"].to_numpy(), [len(x[0]) for x in found])
-                first, last, sample, rank = (np.concatenate([x[i] for x in found]) for i in range(4))
-                yield pa.record_batch([doc, first.astype(np.int32), last.astype(np.int32), sample, rank], ["doc", "first", "last", "sample", "rank"])
+def _windows(text: bytes, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of ``runs``, each as a run of one, and their hashes."""
+    at = np.unique(np.concatenate([np.arange(run >> 32, (run & 0xFFFFFFFF) + 1) for run in runs.tolist()]))
+    return at << 32 | at, substring_hashes(prefix_sums(text), at, at + length).view(np.int64)
 
-    return segments
 
+def _per_text(work: Callable[..., tuple[np.ndarray, ...]], length: int, names: list[str]):
+    """Rows that ``work`` gives for each text, and for its list ``at`` where there is one, with the text's ``doc``."""
 
-def _single_windows(length: int):
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, spans in zip(batch["doc"].to_pylist(), _texts(batch), batch["open"].to_pylist(), strict=True):
-                at = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
-                hashes = substring_hashes(prefix_sums(text), at, at + length).view(np.int64)
-                yield pa.record_batch([np.full(len(at), doc), at.astype(np.int32), hashes], ["doc", "at", "hash"])
+            for start in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(start, _TEXTS)
+                lists = [(at.values.to_numpy(),) for at in part["at"]] if "at" in part.schema.names else [()] * part.num_rows
+                found = [work(text, *at, length) for text, at in zip(_texts(part), lists, strict=True)]
+                doc = np.repeat(part["doc"].to_numpy(), [len(x[0]) for x in found])
+                yield pa.record_batch([doc, *map(np.concatenate, zip(*found, strict=True))], ["doc", *names])
 
-    return windows
+    return rows
 
 
-def _remove(length: int):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    return [text.as_buffer().to_pybytes() if text.is_valid else b"" for text in batch["text"]]
+
+
+def _covered(length: int):
+    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join runs of windows into the runs of bytes that they cover (start and end)."""
         for batch in batches:
             out = []
-            for text, spans, single in zip(_texts(batch), batch["closed"].to_pylist(), batch["single"].to_pylist(), strict=True):
-                change = np.zeros(len(text) + 1, np.int64)
-                for span in spans or ():
-                    change[span["first"]] += 1
-                    change[span["last"] + length] -= 1
-                if single:
-                    at = np.unique(single)
-                    change[at] += 1
-                    change[at + length] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True)]
-            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    return remove
+            for runs in batch["runs"]:
+                runs = np.sort(runs.values.to_numpy())
+                start, end = runs >> 32, np.maximum.accumulate((runs & 0xFFFFFFFF) + length)
+                new = np.append(True, start[1:] > end[:-1])
+                out.append(start[new] << 32 | end[np.append(new[1:], True)])
+            yield pa.record_batch([batch["doc"], pa.array(out, pa.list_(pa.int64()))], ["doc", "gone"])
+
+    return covered
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for text, gone in zip(_texts(batch), batch["gone"].to_pylist(), strict=True):
+            kept, at = [], 0
+            for run in gone or ():
+                kept.append(text[at : run >> 32])
+                at = run & 0xFFFFFFFF
+            kept = b"".join([*kept, text[at:]])
+            out.append((len(text), len(text) - len(kept), len(gone or ()), hashlib.sha256(kept).hexdigest(), kept))
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True)]
+        yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another row has too."""
+    keys = rows.groupBy(key).agg(F.count("*").alias("places")).where("places > 1").select(F.struct(key).alias("of"))
+    return rows.withColumn("of", F.struct(key)).join(keys, "of", "left_semi").drop("of")
+
+
+def _with_texts(source: DataFrame, rows: DataFrame, at: str) -> DataFrame:
+    """``doc``, ``text`` and the list of its values ``at`` in ``rows``, for texts that have any."""
+    lists = rows.groupBy("doc").agg(F.collect_list(at).alias("at"))
+    return source.select("doc", "text").join(broadcast_if_small(lists, _weight("at")), "doc")
+
+
+def _weight(runs: str) -> Column:
+    return 1 + F.size(runs) / 4
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
+    """Remove each byte covered by a string of ``length`` bytes (65 to 65,535) that also starts anywhere else.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept_sha256`` and ``kept`` (the bytes left, which may begin or end within a character).
@@ -115,30 +156,30 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.col("text").cast("string")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64("doc_id", text).alias("doc"))
     segments = source.select("doc", "text").mapInArrow(
-        _all_segments(length), "doc long, first int, last int, sample long, rank long"
+        _per_text(_segments, length, ["place", "sample", "rank"]), "doc long, place long, sample long, rank long"
     )
-    tag = F.xxhash64("doc", "first")
-    ranks = segments.groupBy("rank").agg(F.min("sample").alias("sample"), F.count("*").alias("places"), F.min(tag).alias("leader"))
-    # With the same columns as above, the texts are read and the segments shuffled once for both.
-    buckets = ranks.groupBy("sample").agg(F.count("*").alias("ranks"), F.sum("places").alias("all"), F.max("leader").alias("any"))
-    buckets = buckets.where("all > 1 and any is not null").select(F.struct("sample").alias("of"), "ranks")
-    shared = ranks.withColumn("of", F.struct("sample")).join(buckets, "of")
-    shared = settled(shared.select(F.struct("rank").alias("at"), "places", "ranks", "leader"))
-    marked = segments.select("doc", "first", "last", F.struct("rank").alias("at")).join(shared, "at")
+    buckets = segments.groupBy("sample").agg(F.count("*").alias("places"), (F.min("rank") != F.max("rank")).alias("mixed"))
+    buckets = settled(buckets.where("places > 1").select(F.struct("sample").alias("of"), "mixed"))
+    shared = settled(segments.select("doc", "place", "rank", F.struct("sample").alias("of")).join(buckets, "of").drop("of"))
+
     # A repeated segment is settled; one of its places stands for it among the windows of its bucket.
-    closed = F.col("places") > 1
-    opened = (F.col("ranks") > 1) & (~closed | (tag == F.col("leader")))
-    span = F.struct("first", "last")
-    marks = settled(
-        marked.groupBy("doc").agg(F.collect_list(F.when(closed, span)).alias("closed"), F.collect_list(F.when(opened, span)).alias("open"))
-    )
-    to_open = broadcast_if_small(marks.where(F.size("open") > 0).select("doc", "open"))
-    windows = source.join(to_open, "doc").select("doc", "text", "open").mapInArrow(_single_windows(length), "doc long, at int, hash long")
-    repeated = windows.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1").select(F.struct("hash").alias("of"))
-    single = windows.withColumn("of", F.struct("hash")).join(repeated, "of").groupBy("doc").agg(F.collect_list("at").alias("single"))
-    found = broadcast_if_small(marks.select("doc", "closed").join(single, "doc", "full"))
-    return source.join(found, "doc", "left").select("doc_id", "text", "closed", "single").mapInArrow(
-        _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    tag = F.xxhash64("doc", "place")
+    mixed = shared.where("mixed").select("doc", "place", "rank", F.struct("rank").alias("of"))
+    ranks = mixed.groupBy("rank").agg(F.count("*").alias("places"), F.min(tag).alias("leader"))
+    ranked = settled(mixed.drop("rank").join(ranks.select(F.struct("rank").alias("of"), "places", "leader"), "of").drop("of"))
+    closed = shared.where("not mixed").select("doc", "place").unionByName(ranked.where("places > 1").select("doc", "place"))
+    opened = ranked.where((F.col("places") == 1) | (tag == F.col("leader")))
+
+    found = "doc long, run long, hash long"
+    blocks = settled(_with_texts(source, opened, "place").mapInArrow(_per_text(_blocks, length, ["run", "hash"]), found))
+    windows = settled(_with_texts(source, _repeated(blocks, "hash"), "run").mapInArrow(_per_text(_windows, length, ["run", "hash"]), found))
+
+    first = F.shiftright("place", 32)
+    last = first + F.shiftright("place", 16).bitwiseAND(F.lit(0xFFFF))
+    runs = closed.select("doc", F.shiftleft(first, 32).bitwiseOR(last).alias("run")).unionByName(_repeated(windows, "hash").select("doc", "run"))
+    gone = runs.groupBy("doc").agg(F.collect_list("run").alias("runs")).mapInArrow(_covered(length), "doc long, gone array<long>")
+    return source.join(broadcast_if_small(gone, _weight("gone")), "doc", "left").select("doc_id", "text", "gone").mapInArrow(
+        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 

@@ -26,11 +26,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """The table of narrow rows, settled, and marked for a broadcast join if it is counted to be
-    small. Beyond that it joins by a shuffle."""
+    small. Beyond that it joins by a shuffle. For rows that hold lists, ``weight`` says how many
+    narrow rows each counts for."""
     df = settled(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    rows = df.count() if weight is None else df.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
 def keep_one(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
