@@ -18,12 +18,12 @@ def latest_per_key(
     Planned as one aggregate of ``max(struct(order..., values...))``: the record order fields
     come first, so the maximum is the latest record, and map-side partial aggregation reduces a
     hot key to one row per input partition before the shuffle. ``where`` restricts the records
-    considered (for a snapshot) without a separate pass.
+    considered (for a snapshot).
     """
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])
     if where is not None:
-        packed = F.when(where, packed)
-    latest = df.groupBy(key).agg(F.max(packed).alias("_latest")).where(F.col("_latest").isNotNull())
+        df = df.where(where)
+    latest = df.groupBy(key).agg(F.max(packed).alias("_latest"))
     return latest.select(key, *[F.col("_latest")[c].alias(c) for c in [*order, *values]])
 
 

@@ -68,7 +68,7 @@ def snapshot_diff_df(changes: DataFrame, since: dt.datetime, until: dt.datetime)
     is shuffled once. ``profile`` is null for a delete.
     """
     packed = F.struct(*[F.col(c) for c in LOG_ORDER], F.col("profile"))
-    both = changes.groupBy("user_key").agg(
+    both = changes.where(F.col("append_ts") <= F.lit(max(since, until))).groupBy("user_key").agg(
         F.max(F.when(F.col("append_ts") <= F.lit(since), packed)).alias("_a"),
         F.max(F.when(F.col("append_ts") <= F.lit(until), packed)).alias("_b"),
     )

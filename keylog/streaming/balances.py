@@ -1,11 +1,11 @@
 """Streaming bank balances over a folder of landed transactions.
 
 * ``start_bank_balance``: count, balance and latest time per account in Spark's state store,
-  with no watermark, so a late transaction still counts. Each micro-batch overwrites its own
-  output folder, so a batch re-run after a crash between writing and committing replaces its
-  earlier attempt instead of adding to it: every transaction reaches the output once.
+  with no watermark, so a late transaction still counts. Each attempt at a micro-batch
+  writes its own folder and readers take one complete attempt per batch, so a batch re-run after
+  a crash between writing and committing counts once.
 * ``start_bank_balance_each``: the balance after every transaction, from per-account state.
-* ``start_dedupe_redeliveries``: first arrival of every message id, from per-message state.
+* ``start_dedupe_redeliveries``: first record of every message id, as a minimum kept in state.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keylog.functions.instants import format_instant_ms
 from keylog.plans.balances import parse_transactions_df
 from keylog.sources.sinks import write_batch
-from keylog.sources.topics import RECORD_ID, stream_topic
-from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_new_positions, read_batches, single_frame, start
+from keylog.sources.topics import LOG_ORDER, RECORD_ID, stream_topic
+from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "topic_part", "log_offset"]
 
@@ -52,12 +52,12 @@ def start_bank_balance(
 ) -> list[StreamingQuery]:
     """Balances in checkpointed state, written per micro-batch to ``<out>/changes``; invalid
     records go to ``<out>/quarantine``. ``writer`` replaces the balance batch writer."""
-    parsed = _parsed(spark, source, max_files_per_trigger).dropDuplicates(list(RECORD_ID))
-    valid = parsed.where(F.col("status") == "valid")
+    parsed = _parsed(spark, source, max_files_per_trigger)
+    valid = parsed.where(F.col("status") == "valid").dropDuplicates(list(RECORD_ID))
     balances = valid.groupBy("acct_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").cast("bigint").alias("_s"), F.max("time_ms").alias("_m")
     )
-    rejected = parsed.where(F.col("status") != "valid").select("topic_part", "log_offset", "acct_key", "status")
+    rejected = parsed.where(F.col("status") != "valid").dropDuplicates(list(RECORD_ID)).select("topic_part", "log_offset", "acct_key", "status")
     return [
         start(balances, writer or balance_batch_writer(f"{out_dir}/changes"), f"{checkpoint_dir}/balances", "update", once),
         start(rejected, batch_folder_writer(f"{out_dir}/quarantine"), f"{checkpoint_dir}/quarantine", "append", once),
@@ -72,20 +72,14 @@ def balance_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _balance_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        n, s, m, *last = state.get
-        last = tuple(last)
-    else:
-        n, s, m, last = 0, 0, 0, None
+    n, s, m = state.get if state.exists else (0, 0, 0)
     pdf = single_frame(pdfs)
-    pos = ordered_new_positions(pdf, _ORDER, last)
-    if len(pos) == 0:
-        return
-    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "topic_part", "log_offset", "acct_key", "amount", "time_ms")}
+    pos = ordered_positions(pdf, _ORDER)
+    c = {k: pdf[k].to_numpy()[pos] for k in ("topic_part", "log_offset", "acct_key", "amount", "time_ms")}
     counts = n + np.arange(1, len(pos) + 1, dtype=np.int64)
     sums = s + np.cumsum(c["amount"].astype(np.int64))
     maxes = np.maximum.accumulate(np.maximum(c["time_ms"].astype(np.int64), m))
-    state.update((int(counts[-1]), int(sums[-1]), int(maxes[-1]), int(c["_ts"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1])))
+    state.update((int(counts[-1]), int(sums[-1]), int(maxes[-1])))
     yield pd.DataFrame({
         "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
         "acct_key": c["acct_key"], "count": counts, "balance": sums, "time_ms": maxes,
@@ -99,15 +93,15 @@ def start_bank_balance_each(
     """Append one row per valid transaction with the account's balance right after it.
 
     State per account starts at count 0, balance 0 and time 0 (the epoch), so the time never
-    falls below the epoch; it also holds the order of the last applied record.
+    falls below the epoch. Copies of a record are dropped first; one that comes late counts when it comes.
     """
-    valid = _parsed(spark, source, max_files_per_trigger).where(F.col("status") == "valid").select(
+    valid = _parsed(spark, source, max_files_per_trigger).where(F.col("status") == "valid").dropDuplicates(list(RECORD_ID)).select(
         "topic_part", "log_offset", F.unix_micros("append_ts").alias("_ts"), "acct_key", "amount", "time_ms"
     )
     each = valid.groupBy("acct_key").applyInPandasWithState(
         _balance_each,
         "topic_part int, log_offset long, acct_key string, count long, balance long, time_ms long",
-        "n long, s long, m long, ts long, topic_part int, log_offset long",
+        "n long, s long, m long",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -122,32 +116,18 @@ def balance_each_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir).drop("batch_id")
 
 
-def _first_arrival(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    pdf = single_frame(pdfs)
-    first = ordered_new_positions(pdf, _ORDER, None)[:1]
-    state.update((True,))
-    yield pdf.iloc[first].drop(columns=["_ts"])
-
-
 def start_dedupe_redeliveries(
     spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> StreamingQuery:
-    """Append the first record of every message id to ``out_dir``; seen ids live in state."""
-    records = stream_topic(spark, source, "txn_log", max_files_per_trigger).withColumn(
-        "_ts", F.unix_micros("append_ts")
-    )
-    firsts = records.groupBy("msg_id").applyInPandasWithState(
-        _first_arrival,
-        "msg_id long, topic_part int, log_offset long, append_ts timestamp, acct_key string, payload string",
-        "seen boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return start(firsts, batch_folder_writer(out_dir), checkpoint_dir, "append", once)
+    """Keep the first record in log order of every message id; write those that a micro-batch touched."""
+    records = stream_topic(spark, source, "txn_log", max_files_per_trigger)
+    order = [F.col(c) for c in LOG_ORDER]
+    firsts = records.groupBy("msg_id").agg(F.min(F.struct(*order, "acct_key", "payload")).alias("first"))
+    return start(firsts, batch_folder_writer(out_dir), checkpoint_dir, "update", once)
 
 
 def dedupe_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).drop("batch_id")
+    """The first record of every message id, from the rows that ``start_dedupe_redeliveries`` wrote."""
+    firsts = read_batches(spark, out_dir).groupBy("msg_id").agg(F.min("first").alias("first"))
+    return firsts.select("msg_id", *[f"first.{c}" for c in ("topic_part", "log_offset", "append_ts", "acct_key", "payload")])

@@ -2,7 +2,8 @@
 
 * ``start_enrich_asof``: profile changes and purchases are read as two streams and merged per
   user; per-user state holds the live profile (or a tombstone) and the order of the last
-  applied record, so each purchase sees the profile live when it arrived. Profile changes
+  applied change, so each purchase sees the profile live when it arrived. A purchase that comes
+  later than newer changes of its user still counts, with the profile live by then. Profile changes
   emit nothing. Each micro-batch is written to the left-join and the inner-join outputs.
 * ``start_enrich_live``: each micro-batch of purchases is joined to the profile table as it is
   read at that moment (a replicated table refreshed alongside the stream), with no time
@@ -24,7 +25,7 @@ from keylog.operators.joins import lookup_join
 from keylog.plans.enrichment import enriched_text, final_profiles_df
 from keylog.sources.sinks import write_batch
 from keylog.sources.topics import read_topic, stream_topic
-from keylog.streaming.runner import ordered_new_positions, read_batches, single_frame, start
+from keylog.streaming.runner import ordered_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "_kind", "topic_part", "log_offset"]
 _OUT = "topic_part int, log_offset long, user_key string, purchase string, matched boolean, profile string"
@@ -43,31 +44,28 @@ def _merged(spark: SparkSession, profiles_src: str, purchases_src: str, max_file
         "topic_part", "log_offset", F.unix_micros("append_ts").alias("_ts"), F.lit(1).alias("_kind"),
         "user_key", F.lit(None).cast("string").alias("profile"), "purchase",
     )
-    return changes.unionByName(buys)
+    return changes.unionByName(buys).dropDuplicates(["_kind", "topic_part", "log_offset"])
 
 
 def _asof(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        has, profile, *last = state.get
-        last = tuple(last)
-    else:
-        has, profile, last = False, None, None
+    profile, *last = state.get if state.exists else (None,)
     pdf = single_frame(pdfs)
-    pos = ordered_new_positions(pdf, _ORDER, last)
-    if len(pos) == 0:
-        return
+    pos = ordered_positions(pdf, _ORDER)
     c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "_kind", "topic_part", "log_offset", "user_key", "profile", "purchase")}
     is_change = c["_kind"] == 0
-    idx = np.where(is_change, np.arange(len(pos)), -1)
+    applied = is_change
+    if last:
+        # An older change never overwrites a newer one.
+        order = zip(c["_ts"], c["topic_part"], c["log_offset"], strict=True)
+        applied = is_change & np.fromiter((at > tuple(last) for at in order), bool, len(pos))
+    idx = np.where(applied, np.arange(len(pos)), -1)
     last_change = np.maximum.accumulate(idx)
     found = last_change >= 0
     current = np.where(found, c["profile"][np.maximum(last_change, 0)], profile)
-    present = found | has
-    matched = present & pd.notna(current).astype(bool)
-    if is_change.any():
-        has, profile = True, c["profile"][last_change[-1]]
-    state.update((bool(has), None if profile is None else str(profile),
-                  int(c["_ts"][-1]), int(c["_kind"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1])))
+    matched = pd.notna(current).astype(bool)
+    if applied.any():
+        at = last_change[-1]
+        state.update((c["profile"][at], int(c["_ts"][at]), int(c["topic_part"][at]), int(c["log_offset"][at])))
     buys = ~is_change
     if not buys.any():
         return
@@ -102,7 +100,7 @@ def start_enrich_asof(
     """As-of enrichment of a purchase stream; outputs ``<out>/left`` and ``<out>/inner``."""
     merged = _merged(spark, profiles_src, purchases_src, max_files_per_trigger)
     enriched = merged.groupBy("user_key").applyInPandasWithState(
-        _asof, _OUT, "has boolean, profile string, ts long, kind int, topic_part int, log_offset long",
+        _asof, _OUT, "profile string, ts long, topic_part int, log_offset long",
         "append", GroupStateTimeout.NoTimeout,
     )
     return start(enriched, enrichment_writer(f"{out_dir}/left", f"{out_dir}/inner"), checkpoint_dir, "append", once)

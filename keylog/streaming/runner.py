@@ -74,6 +74,12 @@ def single_frame(pdfs) -> pd.DataFrame:
     return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
 
 
+def ordered_positions(pdf: pd.DataFrame, order: list[str]) -> np.ndarray:
+    """Positions of the rows of one key and micro-batch, sorted by ``order``. For streams without
+    copies, in which a record that comes late still counts."""
+    return np.lexsort([pdf[c].to_numpy() for c in reversed(order)])
+
+
 def ordered_new_positions(pdf: pd.DataFrame, order: list[str], last: tuple | None) -> np.ndarray:
     """Positions of the rows of one key and micro-batch, sorted by ``order``, copies dropped,
     keeping only rows after ``last`` (the order of the last row already applied), so a replayed

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keylog.functions.text import tokenize
 from keylog.sources.topics import RECORD_ID, stream_topic
-from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_new_positions, read_batches, single_frame, start
+from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "topic_part", "log_offset", "pos"]
 
@@ -45,9 +45,9 @@ def start_word_count(
     Outputs: ``<out>/changes`` (word, count per batch) and ``<out>/rejected`` (null lines).
     Rewritten copies of a record are dropped by a streaming de-duplication on the record id.
     """
-    lines = _lines(spark, source, max_files_per_trigger).dropDuplicates(list(RECORD_ID))
-    counts = _tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    rejected = lines.where(F.col("line").isNull()).select("topic_part", "log_offset", "append_ts")
+    lines = _lines(spark, source, max_files_per_trigger)
+    counts = _tokens(lines.where(F.col("line").isNotNull()).dropDuplicates(list(RECORD_ID))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    rejected = lines.where(F.col("line").isNull()).dropDuplicates(list(RECORD_ID)).select("topic_part", "log_offset", "append_ts")
     return [
         start(counts, writer or batch_folder_writer(f"{out_dir}/changes"), f"{checkpoint_dir}/counts", "update", once),
         start(rejected, batch_folder_writer(f"{out_dir}/rejected"), f"{checkpoint_dir}/rejected", "append", once),
@@ -60,14 +60,12 @@ def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _count_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count, last = (state.get[0], tuple(state.get[1:])) if state.exists else (0, None)
+    count = state.get[0] if state.exists else 0
     pdf = single_frame(pdfs)
-    pos = ordered_new_positions(pdf, _ORDER, last)
-    if len(pos) == 0:
-        return
-    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "topic_part", "log_offset", "pos", "word")}
+    pos = ordered_positions(pdf, _ORDER)
+    c = {k: pdf[k].to_numpy()[pos] for k in ("topic_part", "log_offset", "pos", "word")}
     counts = count + np.arange(1, len(pos) + 1, dtype=np.int64)
-    state.update((int(counts[-1]), int(c["_ts"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1]), int(c["pos"][-1])))
+    state.update((int(counts[-1]),))
     yield pd.DataFrame({
         "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
         "pos": c["pos"].astype(np.int32), "word": c["word"], "count": counts,
@@ -80,14 +78,14 @@ def start_word_count_each(
 ) -> StreamingQuery:
     """Append one row per token occurrence with its word's running count to ``out_dir``.
 
-    Per-word state holds the count and the order of the last applied token, so copies and
-    replays are skipped; within a micro-batch a word's tokens are applied in log order.
+    Copies of a record are dropped first. Within a micro-batch a word's tokens are applied in log
+    order; a record that comes late is counted when it comes.
     """
-    tokens = _tokens(_lines(spark, source, max_files_per_trigger))
+    tokens = _tokens(_lines(spark, source, max_files_per_trigger).dropDuplicates(list(RECORD_ID)))
     each = tokens.groupBy("word").applyInPandasWithState(
         _count_each,
         "topic_part int, log_offset long, pos int, word string, count long",
-        "count long, ts long, topic_part int, log_offset long, pos int",
+        "count long",
         "append",
         GroupStateTimeout.NoTimeout,
     )

@@ -196,3 +196,15 @@ def test_stream_state_in_rocksdb(spark, scratch_dir):
     got = {r.word: r["count"] for r in words.word_count_table(spark, f"{scratch_dir}/out").collect()}
     assert got["kafka"] == 5
     assert words.word_count_each_output(spark, f"{scratch_dir}/each").count() == 11
+
+
+def test_purchases_behind_their_profile_changes_all_count(spark, scratch_dir):
+    changes = topic_rows([("u", "first"), ("u", "second")], step_ms=10_000)
+    buys = topic_rows([("u", "a"), ("u", "b"), ("v", "c"), ("u", "d")])
+    write_stream_files(spark, f"{scratch_dir}/profiles", "profile_changes", changes, [])
+    write_stream_files(spark, f"{scratch_dir}/purchases", "purchases", [*buys, buys[1]], [1, 2])
+    await_all([enrichment.start_enrich_asof(spark, f"{scratch_dir}/profiles", f"{scratch_dir}/purchases", f"{scratch_dir}/out",
+                                            f"{scratch_dir}/ck", max_files_per_trigger=1)])
+    out = enrichment.enrichment_output(spark, f"{scratch_dir}/out").orderBy("log_offset").collect()
+    assert [(r.log_offset, r.user_key) for r in out] == [(0, "u"), (1, "u"), (2, "v"), (3, "u")]
+    assert "first" in out[0].enriched and "second" in out[1].enriched and "second" in out[3].enriched
