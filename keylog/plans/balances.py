@@ -36,8 +36,9 @@ BALANCE_SCHEMA = T.StructType(
 )
 
 
-def parse_transactions_df(txns: DataFrame) -> DataFrame:
-    """Typed columns and a status for every landed transaction row (copies not removed).
+def parse_transactions_df(txns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns and a status for every landed transaction row (copies not removed), with the
+    columns ``keep`` as they came.
 
     status: ``ignored`` (null key or payload), ``bad_json`` (not a JSON object),
     ``missing_amount``, ``missing_time``, ``bad_time`` or ``valid``. ``amount`` and ``time_ms``
@@ -69,10 +70,17 @@ def parse_transactions_df(txns: DataFrame) -> DataFrame:
         F.when(valid, field_as_int(obj, "amount")).alias("amount"),
         F.when(valid, time_ms).alias("time_ms"),
         "status",
+        *keep,
     )
     return evaluate_once(parsed)
 
 
+def rejected_transactions_df(txns: DataFrame) -> DataFrame:
+    """Records that are not valid transactions, with the reason and the payload as it came."""
+    rejected = parse_transactions_df(txns, keep=("payload",)).where(F.col("status") != "valid")
+    return rejected.select("topic_part", "log_offset", "append_ts", "acct_key", "payload", "status").distinct()
+
+
 def valid_transactions(parsed: DataFrame) -> DataFrame:
     """Valid transactions, one row per broker record, with the columns the balance needs."""
     return (
@@ -276,23 +284,20 @@ def run_parse_transactions(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Write valid transactions as typed rows to ``valid/`` and rejected ones to ``quarantine/``."""
     parsed = parse_transactions(spark, data_dir)
     write_table(parsed.where(F.col("status") == "valid"), f"{out_dir}/valid")
-    write_table(parsed.where(F.col("status") != "valid"), f"{out_dir}/quarantine")
+    write_table(rejected_transactions_df(read_topic(spark, data_dir, "txn_log")), f"{out_dir}/quarantine")
 
 
 def run_bank_balance(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the balance table to ``balances/`` and invalid records to ``quarantine/``."""
-    parsed = parse_transactions(spark, data_dir)
-    write_table(parsed.where(F.col("status") != "valid"), f"{out_dir}/quarantine")
-    valid = parsed.where(F.col("status") == "valid").select("acct_key", "amount", "time_ms")
-    write_table(balances_df(valid), f"{out_dir}/balances")
+    write_table(rejected_transactions_df(read_topic(spark, data_dir, "txn_log")), f"{out_dir}/quarantine")
+    write_table(bank_balance(spark, data_dir), f"{out_dir}/balances")
 
 
 def run_canonical_transactions(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write clean records partitioned by a hash bucket of the account, plus a quarantine."""
-    parsed = parse_transactions_df(read_topic(spark, data_dir, "txn_log"))
-    write_table(canonical_records_df(parsed), f"{out_dir}/records", key="acct_key")
-    rejected = parsed.where(F.col("status") != "valid").drop("amount", "time_ms").distinct()
-    write_table(rejected, f"{out_dir}/quarantine")
+    """Write clean records with each account's records together, plus a quarantine."""
+    txns = read_topic(spark, data_dir, "txn_log")
+    write_table(canonical_records_df(parse_transactions_df(txns)), f"{out_dir}/records", key="acct_key")
+    write_table(rejected_transactions_df(txns), f"{out_dir}/quarantine")
 
 
 def run_encoded_balances(spark: SparkSession, data_dir: str, out_dir: str) -> None:

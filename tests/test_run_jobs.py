@@ -65,3 +65,12 @@ def test_clean_topic_job(spark, scratch_dir):
     write_topic(spark, scratch_dir, "txn_log", rows + rows[:2])
     topics.run_clean_topic(spark, scratch_dir, os.path.join(scratch_dir, "clean"))
     assert _count(spark, scratch_dir, "clean") == 6
+
+
+def test_quarantined_transactions_keep_their_payload(spark, sf001, scratch_dir):
+    balances.run_bank_balance(spark, sf001, f"{scratch_dir}/out")
+    columns = ["topic_part", "log_offset", "acct_key", "payload"]
+    bad = spark.read.parquet(f"{scratch_dir}/out/quarantine")
+    landed = spark.read.parquet(f"{sf001}/txn_log.parquet").select(*columns).distinct()
+    assert bad.where("status = 'bad_json' and payload is not null").count() > 0
+    assert bad.select(*columns).exceptAll(landed).count() == 0
