@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,16 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: with the usual separators, and addresses with their signs spelled out.
 _DIGITS = re.compile(r"[+(]?[0-9][0-9\x20().\-/]{5,40}[0-9]")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]+\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]+)+", re.IGNORECASE)
+#: Numbers that are none of the kinds.
+_DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
+_DECIMAL = re.compile(r"[0-9]+\.[0-9]+")
 #: Words before a candidate that speak of a kind.
 _CONTEXT = tuple(re.compile(words, re.IGNORECASE) for words in (r"mail|contact|write", r"\bip\b|host|server|address", r"card|visa|master|credit|pay", r"phone|tel|call|fax|mobile|cell"))
 
 #: The model is fitted on the candidates of at most so many documents, those with the least hash of their id.
 SAMPLE_DOCS = 20_000
 TREES, RATE, LEAST_LEAF, BINS = 30, 0.3, 20, 32
-#: Of the candidates reported from a held-out third of the sample, at least so many are right.
+#: Of the examples that the model accepts in a held-out third of them, at least so many are right.
 PRECISION = 0.99
 
 
@@ -60,24 +64,81 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int, int]]:
-    """Spans of broad generators, with the kind that their format suggests."""
+    """Spans of broad generators, with the kind that their format suggests. Dates and decimals are left out."""
     out = [(0, *m.span()) for m in _SPELLED.finditer(text)] if "at" in text else []
     for match in _DIGITS.finditer(text):
         digits = sum(c.isdigit() for c in match[0])
-        out.append((1 if match[0].count(".") == 3 and digits <= 12 else 2 if digits >= 13 else 3, *match.span()))
+        if digits < 13 and (_DATE.search(match[0]) or _DECIMAL.fullmatch(match[0])):
+            continue
+        quads = _IP.fullmatch(match[0]) and max(map(len, match[0].split("."))) <= 3
+        out.append((1 if quads else 2 if digits >= 13 and not match[0].lstrip("(").startswith("00") else 3, *match.span()))
     return out
 
 
+def refuted(text: str, kind: int, start: int, end: int) -> bool:
+    """Whether a check shows that a candidate is not of its kind: a top-level domain without letters, a part
+    of an IP address over 255, a wrong check digit or number of digits, digits of a longer word."""
+    span = text[start:end]
+    if kind == 0:
+        return re.search(r"[A-Za-z]{2,}\Z", span) is None
+    if re.search("[0-9A-Za-z_]", text[max(0, start - 1) : start] + text[end : end + 1]):
+        return True
+    if kind == 1:
+        return any(int(part) > 255 for part in span.split("."))
+    digits = re.sub("[^0-9]", "", span)
+    if kind == 2:
+        return len(digits) > 19 or not _luhn(digits)
+    return not 9 <= len(digits.removeprefix("00")) <= 15
+
+
+def _loosened(kind: int, span: str) -> list[str]:
+    """Other ways to write a strict span, which the strict formats miss."""
+    if kind == 0:
+        name, domain = span.split("@")
+        return [f"{name} [at] {domain}", f"{name}(at){domain}", f"{name} [at] {domain.replace('.', ' [dot] ')}"]
+    if kind == 2:
+        digits = re.sub("[^0-9]", "", span)
+        return [sign.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for sign in (".", "/", " - ")]
+    if kind == 3:
+        national = re.sub(r"^\+[0-9]+[^0-9(]+", "", span)
+        return [span[1:], f"00{span[1:]}", national, *[sign.join(re.findall("[0-9]+", national)) for sign in " -."]]
+    return []
+
+
+def _spoiled(kind: int, span: str) -> str:
+    """A number changed so that a check refutes it: another check digit, or too few digits."""
+    if kind == 2:
+        return span[:-1] + str((int(span[-1]) + 1) % 10)
+    places = [m.end() for m in re.finditer("[0-9]", span)]
+    return span[: places[7]]
+
+
+def examples(text: str) -> Iterator[tuple[list[float], float]]:
+    """Features and labels to learn from. Right are the strict spans of a text, written in a way that the strict
+    formats miss; wrong are such numbers once spoiled, and the candidates that a check refutes. Candidates
+    that nothing confirms or refutes are left out: they are what the model is to judge."""
+    strict = strict_spans(text)
+    for kind, start, end in strict:
+        before, after = text[max(0, start - 30) : start], text[end : end + 1]
+        forms = [f for f in _loosened(kind, text[start:end]) if candidates(f) == [(kind, 0, len(f))] and not refuted(f, kind, 0, len(f))]
+        if forms:
+            form = forms[crc32(text[start:end].encode()) % len(forms)]
+            for written, label in ((form, 1.0), *([(_spoiled(kind, form), 0.0)] if kind else [])):
+                yield features(before + written + after, kind, len(before), len(before) + len(written)), label
+    for kind, start, end in candidates(text):
+        if refuted(text, kind, start, end) and not any(s < end and start < e for _, s, e in strict):
+            yield features(text, kind, start, end), 0.0
+
+
 def features(text: str, kind: int, start: int, end: int) -> list[float]:
     """Format and context of a candidate."""
     span, before = text[start:end], text[max(0, start - 30) : start]
     digits = re.sub("[^0-9]", "", span)
     groups = [len(g) for g in re.findall("[0-9]+", span)] or [0]
-    around = text[start - 1 : start] + text[end : end + 1]
     return [
         kind, len(span), len(digits), len(set(digits)), len(groups), max(groups), min(groups),
         span.startswith("+"), span.count("("), span.count("."), span.count("-") + span.count(" "), span.count("/"),
-        len(digits) > 1 and _luhn(digits), sum(c.isalnum() for c in around), *[bool(words.search(before)) for words in _CONTEXT],
+        len(digits) > 1 and _luhn(digits), *[bool(words.search(before)) for words in _CONTEXT],
     ]
 
 
@@ -120,8 +181,9 @@ def _grow(rows: np.ndarray, pull: np.ndarray, weight: np.ndarray, depth: int) ->
 
 
 def fit(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-    """Fit on two thirds of the candidates, and set the threshold on the last: the least score from
-    which on ``PRECISION`` of them are right. Where there are too few candidates, none is reported."""
+    """Fit on two thirds of the examples, and set the threshold on the last: midway between the least score of
+    a right one from which on ``PRECISION`` of them are right, and the next wrong one below. Where there are
+    too few examples, nothing is added."""
     model = BoostedTrees(threshold=2.0)
     test = np.arange(len(rows)) % 3 == 2
     if min(labels[~test].sum(), (1 - labels[~test]).sum()) < LEAST_LEAF:
@@ -136,21 +198,22 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
     precise = np.cumsum(labels[test][order]) / np.arange(1, len(order) + 1) >= PRECISION
     last = np.append(np.diff(score[order]) != 0, True)
     if (precise & last).any():
-        model.threshold = float(score[order][np.flatnonzero(precise & last)[-1]])
+        accepted = order[: np.flatnonzero(precise & last)[-1] + 1]
+        least = score[accepted][labels[test][accepted] == 1].min()
+        model.threshold = float(least + score[(labels[test] == 0) & (score < least)].max(initial=0)) / 2
     return model
 
 
 def train(docs: DataFrame) -> BoostedTrees:
-    """Learn which candidates are personal data from those that the strict formats confirm or refute."""
+    """Learn which candidates are personal data from the strict spans and from what checks refute."""
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, labels = [], []
             for text in batch["text"].to_pylist():
-                strict = set(strict_spans(text or ""))
-                for span in dict.fromkeys([*strict, *candidates(text or "")]):
-                    rows.append(features(text, *span))
-                    labels.append(float(span in strict))
+                for row, label in examples(text or ""):
+                    rows.append(row)
+                    labels.append(label)
             yield pa.record_batch({"features": pa.array(rows, pa.list_(pa.float64())), "label": pa.array(labels, pa.float64())})
 
     least = docs.select(F.xxhash64("doc_id").alias("hash")).orderBy("hash").limit(SAMPLE_DOCS).agg(F.max("hash")).first()[0]
@@ -168,7 +231,7 @@ def find_spans(text: str | None, model: BoostedTrees) -> tuple[list, list]:
     if not text:
         return [], []
     strict = strict_spans(text)
-    new = [c for c in candidates(text) if not any(s < c[2] and c[1] < e for _, s, e in strict)]
+    new = [c for c in candidates(text) if not any(s < c[2] and c[1] < e for _, s, e in strict) and not refuted(text, *c)]
     if new and model.trees:
         score = model.score(np.array([features(text, *span) for span in new], float))
         return strict, [span for span, p in zip(new, score, strict=True) if p >= model.threshold]
@@ -179,8 +242,8 @@ def find_personal_data(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """``doc_id``, ``strict`` and ``added`` of each row of ``docs``: arrays of structs ``kind``, ``start``
     and ``end`` (exclusive, in characters), ordered by kind, then start. Null texts have none.
 
-    Strict spans follow fixed formats and checks. Added ones are candidates that touch none of these
-    and that the model scores at its threshold or above.
+    Strict spans follow fixed formats and checks. Added ones are candidates that touch none of these,
+    that no check refutes, and that the model scores at its threshold or above.
     """
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
