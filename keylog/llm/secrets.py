@@ -17,10 +17,13 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 FORMATS = (("assign", ASSIGN, 1, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]{32,}", 0, 32))
 #: Tokens that the randomness tests look at.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
-#: Encodings by their pattern: the symbols, and the classes of symbols with their number.
+LOWER = "^[a-z0-9]+$"
+#: Encodings by their pattern, narrow ones first: the symbols, and the classes of symbols with their number.
 ENCODINGS = (
     ("^[0-9a-f]+$", "0123456789abcdef", (10, 6)),
+    ("^[0-9A-F]+$", "0123456789ABCDEF", (10, 6)),
     ("^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", (26, 10)),
+    (LOWER, "abcdefghijklmnopqrstuvwxyz0123456789", (26, 10)),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", (26, 26, 10, 4)),
 )
 CLASS_RUN = "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+"
@@ -68,30 +71,35 @@ def deviation(token: Column) -> Column:
     return out
 
 
-def _length_class(token: Column) -> Column:
-    return F.least(F.floor(F.log2(F.char_length(token)) * 2), F.lit(20)).cast("int")
+def _limit_class(token: Column) -> Column:
+    """The class of a token's length; tokens of lower-case letters and digits, which are nearest to words, have their own."""
+    length = F.least(F.floor(F.log2(F.char_length(token)) * 2), F.lit(20)).cast("int")
+    return F.when(token.rlike(LOWER) & ~token.rlike(ENCODINGS[0][0]), length + 100).otherwise(length)
 
 
 def _limits(docs: DataFrame, text: Column) -> dict[int, int]:
-    """For each class of token lengths, the greatest deviation at which tokens are reported.
+    """For each class of tokens, the greatest deviation at which they are reported.
 
     Words of letters alone show how ordinary text does in the tests. The limit is where their number
-    is a hundredth of that of the other tokens that pass. There are 20 classes at most.
+    is a hundredth of that of the other tokens that pass. Words in lower case count with a capital too,
+    so that they also bound the classes of mixed case. There are 40 classes at most.
     """
-    token = docs.select(F.explode(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))).alias("token"))
+    found = docs.select(F.explode(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))).alias("token"))
+    cases = F.when(F.col("token").rlike("^[a-z]+$"), F.array("token", F.initcap("token"))).otherwise(F.array("token"))
+    token = found.select(F.explode(cases).alias("token"))
     word = F.col("token").rlike("^[A-Za-z]?[a-z]+$").cast("int")
     counted = (
-        token.select(_length_class(F.col("token")).alias("length"), F.ceil(deviation(F.col("token"))).alias("deviation"), word.alias("word"))
+        token.select(_limit_class(F.col("token")).alias("class"), F.ceil(deviation(F.col("token"))).alias("deviation"), word.alias("word"))
         .where(F.col("deviation") <= MOST_DEVIATION)
-        .groupBy("length", "deviation")
+        .groupBy("class", "deviation")
         .agg(F.sum("word").alias("words"), F.sum(1 - F.col("word")).alias("others"))
     )
     limits, passed = {}, {}
-    for row in counted.orderBy("length", "deviation").collect():
-        words, others = passed.get(row.length, (0, 0))
-        passed[row.length] = words, others = words + row.words, others + row.others
+    for row in counted.orderBy("class", "deviation").collect():
+        words, others = passed.get(row["class"], (0, 0))
+        passed[row["class"]] = words, others = words + row.words, others + row.others
         if words <= FALSE_SHARE * others:
-            limits[row.length] = row.deviation
+            limits[row["class"]] = row.deviation
     return limits
 
 
@@ -123,7 +131,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def new(span: Column) -> Column:
         apart = ~F.exists("secrets", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return apart & (deviation(span["token"]) <= F.coalesce(limit_of[_length_class(span["token"])], F.lit(-1.0)))
+        return apart & (deviation(span["token"]) <= F.coalesce(limit_of[_limit_class(span["token"])], F.lit(-1.0)))
 
     random = F.transform(F.filter(_located(text, TOKEN), new), lambda span: _span(span, len(FORMATS), "random"))
     return found.withColumn("secrets", F.array_sort(F.concat("secrets", random)))
