@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 #: Kinds in the order in which their spans are listed.
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: A match starts with a whole run of digits and never gives digits back, so that long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Generators of further candidates, which overlap each other and the strict formats: any run of digits
-#: with the usual separators, and addresses with their signs spelled out.
+#: with the usual separators, and what follows the name in addresses with their signs spelled out.
 _DIGITS = re.compile(r"[+(]?[0-9][0-9\x20().\-/]{5,40}[0-9]")
-_SPELLED = re.compile(r"[A-Za-z0-9._%+-]+\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]+)+", re.IGNORECASE)
+_SPELLED = re.compile(r"\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]+)+", re.IGNORECASE)
 #: Numbers that are none of the kinds.
 _DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
 _DECIMAL = re.compile(r"[0-9]+\.[0-9]+")
@@ -40,21 +43,30 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in twice)) % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or 0) <= 255
+
+
+def _name_before(text: str, at: int, free: int) -> int:
+    """Where the longest local part of an address starts that ends at ``at``, not before ``free``."""
+    while at > free and text[at - 1].isascii() and (text[at - 1].isalnum() or text[at - 1] in "._%+-"):
+        at -= 1
+    return at
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of the strict formats, leftmost first and without overlaps in a kind."""
     out, free = [], 0
     at = text.find("@")
     while at >= 0:
-        # The longest local part that ends here and starts after the match before.
-        start = at
-        while start > free and (text[start - 1].isascii() and (text[start - 1].isalnum() or text[start - 1] in "._%+-")):
-            start -= 1
+        start = _name_before(text, at, free)
         domain = _DOMAIN.match(text, at + 1) if start < at else None
         if domain:
             free = domain.end()
             out.append((0, start, free))
         at = text.find("@", max(at + 1, free))
-    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+    out += [(1, *m.span()) for m in _IP.finditer(text) if all(_at_most_255(part) for part in m[0].split("."))]
     for kind, pattern, least, most in ((2, _CARD, 13, 19), (3, _PHONE, 9, 15)):
         for match in pattern.finditer(text):
             digits = re.sub("[^0-9]", "", match[0])
@@ -65,7 +77,12 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str) -> list[tuple[int, int, int]]:
     """Spans of broad generators, with the kind that their format suggests. Dates and decimals are left out."""
-    out = [(0, *m.span()) for m in _SPELLED.finditer(text)] if "at" in text else []
+    out, free = [], 0
+    for match in _SPELLED.finditer(text):
+        start = _name_before(text, match.start(), free)
+        if start < match.start():
+            free = match.end()
+            out.append((0, start, free))
     for match in _DIGITS.finditer(text):
         digits = sum(c.isdigit() for c in match[0])
         if digits < 13 and (_DATE.search(match[0]) or _DECIMAL.fullmatch(match[0])):
@@ -75,6 +92,13 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
+def apart(spans: list[tuple[int, int, int]], others: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Those of ``spans`` that overlap none of ``others``."""
+    others = sorted(others, key=lambda span: span[1])
+    starts, reach = [start for _, start, _ in others], [0, *accumulate((end for _, _, end in others), max)]
+    return [span for span in spans if reach[bisect_left(starts, span[2])] <= span[1]]
+
+
 def refuted(text: str, kind: int, start: int, end: int) -> bool:
     """Whether a check shows that a candidate is not of its kind: a top-level domain without letters, a part
     of an IP address over 255, a wrong check digit or number of digits, digits of a longer word."""
@@ -84,7 +108,7 @@ def refuted(text: str, kind: int, start: int, end: int) -> bool:
     if re.search("[0-9A-Za-z_]", text[max(0, start - 1) : start] + text[end : end + 1]):
         return True
     if kind == 1:
-        return any(int(part) > 255 for part in span.split("."))
+        return not all(map(_at_most_255, span.split(".")))
     digits = re.sub("[^0-9]", "", span)
     if kind == 2:
         return len(digits) > 19 or not _luhn(digits)
@@ -125,8 +149,8 @@ def examples(text: str) -> Iterator[tuple[list[float], float]]:
             form = forms[crc32(text[start:end].encode()) % len(forms)]
             for written, label in ((form, 1.0), *([(_spoiled(kind, form), 0.0)] if kind else [])):
                 yield features(before + written + after, kind, len(before), len(before) + len(written)), label
-    for kind, start, end in candidates(text):
-        if refuted(text, kind, start, end) and not any(s < end and start < e for _, s, e in strict):
+    for kind, start, end in apart(candidates(text), strict):
+        if refuted(text, kind, start, end):
             yield features(text, kind, start, end), 0.0
 
 
@@ -231,7 +255,7 @@ def find_spans(text: str | None, model: BoostedTrees) -> tuple[list, list]:
     if not text:
         return [], []
     strict = strict_spans(text)
-    new = [c for c in candidates(text) if not any(s < c[2] and c[1] < e for _, s, e in strict) and not refuted(text, *c)]
+    new = [c for c in apart(candidates(text), strict) if not refuted(text, *c)]
     if new and model.trees:
         score = model.score(np.array([features(text, *span) for span in new], float))
         return strict, [span for span, p in zip(new, score, strict=True) if p >= model.threshold]
@@ -240,7 +264,8 @@ def find_spans(text: str | None, model: BoostedTrees) -> tuple[list, list]:
 
 def find_personal_data(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """``doc_id``, ``strict`` and ``added`` of each row of ``docs``: arrays of structs ``kind``, ``start``
-    and ``end`` (exclusive, in characters), ordered by kind, then start. Null texts have none.
+    and ``end`` (exclusive, in characters), ordered by kind, then start. Null texts have none. Time and
+    memory grow in proportion to a text's length, whatever it holds.
 
     Strict spans follow fixed formats and checks. Added ones are candidates that touch none of these,
     that no check refutes, and that the model scores at its threshold or above.
