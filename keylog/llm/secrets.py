@@ -7,6 +7,7 @@ table of counts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,32 @@ ENCODINGS = (
 CLASS_RUN = "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+"
 #: Share of ordinary words among the tokens reported, at most; and the greatest sum of deviations.
 FALSE_SHARE, MOST_DEVIATION = 0.01, 9
+#: Matches in a text are handled by so many at a time, so that time grows little faster than their number.
+BLOCK = 256
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(values: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` on every BLOCK values of an array, as an array."""
+    return _named(values, lambda all_: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(BLOCK)), lambda i: use(F.slice(all_, i, F.lit(BLOCK)))))
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """All matches with their first character's place: what lies between the matches is measured."""
+    """All matches with their first character's place: what lies between the matches is measured.
+
+    An array that grows is copied at each step, so places are added up within blocks first, then over the blocks."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("token"), F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,token:string>>").alias("spans"))
+    span_type = "struct<start:int,end:int,token:string>"
+    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{span_type}>").alias("spans"))
+    first_block = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<array<{span_type}>>").alias("spans"))
+
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["token"].alias("token"))
 
     def add(done: Column, pair: Column) -> Column:
         first = done["end"] + pair["gap"]
@@ -43,14 +63,19 @@ def _located(text: Column, pattern: str) -> Column:
         span = F.struct(first.alias("start"), last.alias("end"), pair["token"].alias("token"))
         return F.struct(last.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    spans = F.filter(F.aggregate(pairs, start, add)["spans"], lambda span: span["token"].isNotNull())
+    def add_block(done: Column, block: Column) -> Column:
+        spans = F.transform(block["spans"], lambda span: moved(span, done["end"]))
+        return F.struct((done["end"] + block["end"]).alias("end"), F.concat(done["spans"], F.array(spans)).alias("spans"))
+
+    blocks = _in_blocks(pairs, lambda some: F.aggregate(some, start, add))
+    spans = F.filter(F.flatten(F.aggregate(blocks, first_block, add_block)["spans"]), lambda span: span["token"].isNotNull())
     return F.when(F.size(found) > 0, spans).otherwise(start["spans"])
 
 
 def _deviation(token: Column, symbols: str, classes: tuple[int, ...]) -> Column:
     """By how many standard errors a token differs from random symbols, summed over three tests."""
     length, kinds = F.char_length(token), len(symbols)
-    counts = F.transform(F.array(*[F.lit(c) for c in symbols]), lambda c: length - F.char_length(F.replace(token, c, F.lit(""))))
+    counts = F.transform(F.array(*[F.lit(c) for c in symbols]), lambda c: (length - F.char_length(F.replace(token, c, F.lit("")))).cast("double"))
     squares = F.aggregate(counts, F.lit(0.0), lambda total, n: total + n * n)
     uniformity = (squares * kinds / length - length - (kinds - 1)) / math.sqrt(2 * (kinds - 1))
     change = 1 - sum((n / kinds) ** 2 for n in classes)
@@ -129,11 +154,21 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "secrets"], known.alias("secrets"))
     limit_of = F.create_map(*[F.lit(x) for pair in (limits or {-1: -1}).items() for x in (pair[0], float(pair[1]))])
 
-    def new(span: Column) -> Column:
-        apart = ~F.exists("secrets", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return apart & (deviation(span["token"]) <= F.coalesce(limit_of[_limit_class(span["token"])], F.lit(-1.0)))
+    def overlap(span: Column, start: Column, end: Column) -> Column:
+        return (span["start"] < end) & (start < span["end"])
+
+    def new(tokens: Column) -> Column:
+        """Those of some neighbouring tokens that are apart from the known secrets and look random."""
+        start, end = F.get(tokens, F.lit(0))["start"], F.element_at(F.slice(tokens, -1, 1), 1)["end"]
+
+        def chosen(near: Column) -> Column:
+            apart = lambda token: ~F.exists(near, lambda other: overlap(other, token["start"], token["end"]))
+            return F.filter(tokens, lambda token: apart(token) & (deviation(token["token"]) <= F.coalesce(limit_of[_limit_class(token["token"])], F.lit(-1.0))))
+
+        return F.when(F.size(tokens) > 0, _named(F.filter("secrets", lambda other: overlap(other, start, end)), chosen)).otherwise(tokens)
 
-    random = F.transform(F.filter(_located(text, TOKEN), new), lambda span: _span(span, len(FORMATS), "random"))
+    tokens = F.flatten(_in_blocks(_located(text, TOKEN), lambda some: _named(some, new)))
+    random = F.transform(tokens, lambda span: _span(span, len(FORMATS), "random"))
     return found.withColumn("secrets", F.array_sort(F.concat("secrets", random)))
 
 
