@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Subwords share 2**BITS vectors of SIZE numbers.
 BITS, SIZE = 14, 16
 LENGTHS = (2, 3, 4)
-#: The model learns from at most SAMPLE_DOCS documents, as many of each language (those with the least hash of their id), and
-#: from so many subwords of each, spread evenly over the whole text.
+#: The model learns from about SAMPLE_DOCS documents at most, equally many of each language that has enough, drawn by the hash of
+#: their id; and from so many subwords of each, spread evenly over the whole text.
 SAMPLE_DOCS, SAMPLE_SUBWORDS = 6000, 600
 EPOCHS, BATCH, RATE = 3, 64, 0.05
 #: Of the sampled documents kept for calibration that pass the threshold, at least this share is right.
@@ -104,13 +104,12 @@ def fit(samples: list[np.ndarray], labels: np.ndarray, languages: list[str]) ->
 def train(docs: DataFrame) -> LanguageModel:
     """Learn the languages named by ``lang`` from ``text``. Rows with a null in either, and texts without letters, teach nothing."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
-    drawn = known.select("lang", F.xxhash64("doc_id").alias("hash"))
-    languages = [row.lang for row in drawn.select("lang").distinct().orderBy("lang").collect()]
+    counts = known.groupBy("lang").count()
+    languages = [row.lang for row in counts.select("lang").orderBy("lang").collect()]
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0)), np.zeros(0))
-    least = Window.partitionBy("lang").orderBy("hash")
-    limits = drawn.withColumn("place", F.row_number().over(least)).where(F.col("place") <= max(1, SAMPLE_DOCS // len(languages)))
-    limits = limits.groupBy("lang").agg(F.max("hash").alias("most"))
+    shares = counts.select("lang", (F.lit(SAMPLE_DOCS / len(languages)) / F.col("count")).alias("share"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +117,8 @@ def train(docs: DataFrame) -> LanguageModel:
             spread = [words[np.linspace(0, len(words) - 1, min(len(words), SAMPLE_SUBWORDS)).astype(int)].astype(np.int32) for words in found]
             yield pa.record_batch([batch["lang"], batch["hash"], pa.array(spread, pa.list_(pa.int32()))], ["lang", "hash", "words"])
 
-    chosen = known.join(F.broadcast(limits), "lang").where(F.xxhash64("doc_id") <= F.col("most")).select("lang", F.xxhash64("doc_id").alias("hash"), "text")
+    # One row for each language.
+    chosen = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", F.xxhash64("doc_id").alias("hash"), "text")
     table = chosen.mapInArrow(sampled, "lang string, hash long, words array<int>").toArrow()
     table = table.sort_by([("hash", "ascending"), ("lang", "ascending")])
     number = {language: i for i, language in enumerate(languages)}
