@@ -1,12 +1,15 @@
-"""Jobs on users and what they buy: retention after sign-up, and erasure of deleted profiles."""
+"""Jobs on users and what they buy: retention after sign-up, shopping sessions, and erasure of deleted profiles."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.functions.instants import utc_day
 from keylog.operators.joins import lookup_join
+from keylog.operators.running_fold import Carry, Step, running_fold
 from keylog.plans.enrichment import asof_profiles_df, enriched_text
 from keylog.plans.profiles import profile_changes_df
 from keylog.sources.sinks import write_table
@@ -55,6 +58,45 @@ def without_erased_df(purchases: DataFrame, changes: DataFrame) -> DataFrame:
     return found.select("topic_part", "log_offset", "user_key", text.alias("enriched"), erased.alias("erased"))
 
 
+#: Number of the session, microseconds between it and the session before, and the time of its last purchase so far.
+Session = tuple[int, int | None, int | None]
+
+
+def new_after(gap: dt.timedelta) -> Step:
+    """The rule that a purchase more than ``gap`` after the one before starts a new session."""
+    most = gap // dt.timedelta(microseconds=1)
+
+    def step(state: Session, at: int) -> Session:
+        number, away, last = state
+        if last is not None and at - last <= most:
+            return number, away, at
+        return number + 1, None if last is None else at - last, at
+
+    return step
+
+
+def same_sessions(new_begin: Session, begin: Session, end: Session) -> Session:
+    """The end of a stretch of purchases, if it holds as many sessions wherever it begins."""
+    return new_begin[0] + end[0] - begin[0], end[1], end[2]
+
+
+def sessions_df(purchases: DataFrame, rule: Step, carry: Carry | None = same_sessions, num_partitions: int | None = None) -> DataFrame:
+    """Purchases of each user grouped into sessions. ``rule`` gets a ``Session`` and the time of the next purchase in
+    microseconds, and returns the session to which that belongs."""
+    bought = purchases.where("user_key is not null and purchase is not null").select("topic_part", "log_offset", "append_ts", "user_key").distinct()
+    timed = bought.withColumn("_at", F.unix_micros("append_ts"))
+    numbered = running_fold(timed, "user_key", LOG_ORDER, ["_at"], (0, None, None), rule, "session long, away long, last long", carry, num_partitions)
+    sessions = numbered.groupBy("user_key", "session").agg(
+        F.min("append_ts").alias("from_ts"), F.max("append_ts").alias("to_ts"), F.count(F.lit(1)).alias("purchases"), F.max("away").alias("away")
+    )
+    return sessions.select("user_key", "session", "from_ts", "to_ts", "purchases", F.expr("away div 1000").alias("away_ms"))
+
+
+def purchase_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Shopping sessions: how much each user buys at a time, and how soon they come back."""
+    return sessions_df(read_topic(spark, data_dir, "purchases"), new_after(gap))
+
+
 def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each sign-up week buy in each week after signing up."""
     return retention_df(read_topic(spark, data_dir, "purchases"), read_topic(spark, data_dir, "profile_changes"))
