@@ -27,6 +27,12 @@ def latest_per_key(
     return latest.select(key, *[F.col("_latest")[c].alias(c) for c in [*order, *values]])
 
 
+def compacted_topic(records: DataFrame) -> DataFrame:
+    """The last record of each key by its place in the log, as a compacted topic keeps it. ``records`` has the columns of
+    ``LOG_ORDER``, ``key`` and ``value``; keys are compared byte for byte, and what values hold doesn't matter."""
+    return latest_per_key(records, "key", ["value"])
+
+
 def live_table(df: DataFrame, key: str, value: str, order: Sequence[str] = LOG_ORDER, where: Column | None = None) -> DataFrame:
     """Table of a changelog: the last value per key wins and a null value (tombstone) deletes.
 

@@ -13,6 +13,7 @@ shuffles. Order-sensitive outputs use ``keyed_scan`` so a hot account is spread
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from keylog.functions.json_fields import field_as_int, field_as_text, field_pres
 from keylog.operators.changelog import period_totals
 from keylog.operators.fence import evaluate_once
 from keylog.operators.keyed_scan import RunningCount, RunningMax, RunningSum, keyed_scan
+from keylog.operators.tables import compacted_topic
 from keylog.sources.sinks import write_table
 from keylog.sources.topics import LOG_ORDER, RECORD_ID, read_topic
 
@@ -108,8 +110,9 @@ def balances_df(valid: DataFrame) -> DataFrame:
     return agg.select("acct_key", *_balance_columns(F.col("_n"), F.col("_s"), F.col("_m")))
 
 
-def running_balances_df(parsed: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """One row per valid transaction with its account's count, balance and time right after it."""
+def running_balances_df(parsed: DataFrame, num_partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per valid transaction with its account's count, balance and time right after it, and the
+    columns ``keep`` of the log order."""
     valid = parsed.where(F.col("status") == "valid").select(
         "topic_part", "log_offset", "append_ts", "acct_key", "amount", "time_ms"
     )
@@ -123,7 +126,7 @@ def running_balances_df(parsed: DataFrame, num_partitions: int | None = None) ->
         isolate_input=True,
     )
     return scanned.select(
-        "topic_part", "log_offset", "acct_key", *_balance_columns(F.col("_n"), F.col("_s"), F.col("_m"))
+        "topic_part", "log_offset", *keep, "acct_key", *_balance_columns(F.col("_n"), F.col("_s"), F.col("_m"))
     )
 
 
@@ -163,17 +166,24 @@ def first_arrivals_df(txns: DataFrame, values: list[str]) -> DataFrame:
     return agg.select("msg_id", *[F.col("_first")[c].alias(c) for c in values], "copies")
 
 
-def encode_balances_df(balances: DataFrame) -> DataFrame:
-    """Balance records as the output topic holds them: UTF-8 key bytes, compact JSON value bytes."""
+def encode_balances_df(balances: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Balance records as the output topic holds them: UTF-8 key bytes, compact JSON value bytes. Columns
+    ``keep`` stay as they are."""
     value = F.to_json(F.struct("count", "balance", "time"))
-    return balances.select(F.encode("acct_key", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
+    return balances.select(*keep, F.encode("acct_key", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 
-def decode_balances_df(records: DataFrame) -> DataFrame:
-    """Typed balances from binary balance records (inverse of ``encode_balances_df``)."""
+def balance_changelog_df(parsed: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """The balance output topic: a binary record for every valid transaction, at that transaction's place in the log."""
+    return encode_balances_df(running_balances_df(parsed, num_partitions, keep=["append_ts"]), keep=LOG_ORDER)
+
+
+def decode_balances_df(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed balances from binary balance records (inverse of ``encode_balances_df``), with the columns ``keep``."""
     parsed = F.from_json(F.decode("value", "UTF-8"), BALANCE_SCHEMA)
-    return records.select(F.decode("key", "UTF-8").alias("acct_key"), parsed.alias("_v")).select(
+    return records.select(F.decode("key", "UTF-8").alias("acct_key"), *keep, parsed.alias("_v")).select(
         "acct_key",
+        *keep,
         F.col("_v.count").alias("count"),
         F.col("_v.balance").alias("balance"),
         parse_instant_ms(F.col("_v.time")).alias("time_ms"),
@@ -305,6 +315,12 @@ def run_encoded_balances(spark: SparkSession, data_dir: str, out_dir: str) -> No
     write_table(bank_balance_encoded(spark, data_dir), out_dir)
 
 
+def run_balance_changelog(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the balance output topic to ``topic/``, and to ``compacted/`` the last record of each account in it."""
+    write_table(balance_changelog_df(_parsed(spark, data_dir)), f"{out_dir}/topic")
+    write_table(compacted_topic(spark.read.parquet(f"{out_dir}/topic")), f"{out_dir}/compacted")
+
+
 def run_dedupe_redeliveries(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the first arrival of every message to ``out_dir``."""
     write_table(dedupe_redeliveries(spark, data_dir), out_dir)

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Changelogs are compacted each time so many micro-batches have been written.
+COMPACT_EVERY = 100
+
 
 def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet at ``path`` (a new folder unless ``mode`` says otherwise).
@@ -22,34 +27,65 @@ def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "e
     df.write.mode(mode).parquet(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str] = ()) -> None:
     """Write one micro-batch attempt to a new folder ``path/batch_id=<n>/attempt=<id>``.
 
     A micro-batch re-run after a crash between writing and committing writes the same rows
     again under a new attempt; readers take exactly one complete attempt per batch
     (``complete_batches``), so the output holds every batch exactly once and no earlier
-    attempt has to be removed.
+    attempt has to be removed. A changelog names the ``keys`` of its rows: every ``COMPACT_EVERY``
+    batches, what was written before is compacted.
     """
+    if keys and batch_id and batch_id % COMPACT_EVERY == 0:
+        compact_changelog(df.sparkSession, path, keys)
     df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
+def _first_complete(spark: SparkSession, path: str, number: str, above: int = -1) -> dict[int, str]:
+    """The first complete attempt (by name) in each folder ``path/<number>=<n>`` with ``n`` over ``above``. An attempt is complete
+    once its ``_SUCCESS`` marker exists; complete attempts of a batch have identical rows."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folders = jvm.org.apache.hadoop.fs.Path(f"{path}/{number}=*")
+    files = folders.getFileSystem(conf)
+    found = {}
+    for folder in files.globStatus(folders) or []:
+        n = int(folder.getPath().getName().split("=", 1)[1])
+        if n > above:
+            markers = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder.getPath(), "attempt=*/_SUCCESS")) or []
+            attempts = sorted(marker.getPath().getParent().toString() for marker in markers)
+            if attempts:
+                found[n] = attempts[0]
+    return found
+
+
+def _live(spark: SparkSession, path: str) -> tuple[str | None, dict[int, str]]:
+    """The folder of the latest compaction, if any, and those of the batches written since."""
+    compacted = _first_complete(spark, f"{path}/compacted", "through")
+    through = max(compacted, default=-1)
+    return compacted.get(through), _first_complete(spark, path, "batch_id", through)
+
+
 def complete_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of one complete attempt per micro-batch under ``path``, with their ``batch_id``.
+    """Rows of every micro-batch under ``path``, each once, with their ``batch_id``. Of batches that are compacted, only the
+    latest row of each key is left."""
+    compacted, batches = _live(spark, path)
+    if compacted is None and not batches:
+        return spark.read.parquet(path).where("false").drop("attempt")
+    parts = [spark.read.parquet(compacted)] if compacted else []
+    if batches:
+        parts.append(spark.read.option("basePath", path).parquet(*batches.values()).drop("attempt"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Gather the latest row of each key into one folder, which readers take instead of the batches so far.
 
-    An attempt is complete once its ``_SUCCESS`` marker exists; among complete attempts of a
-    batch (identical rows) the first by name is read. The listing has one entry per attempt.
+    Reads the last compaction and the batches written since, so the work follows the number of keys and of new rows. Old folders
+    stay where they are, unread. Without new batches, nothing is written.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    chosen: dict[int, str] = {}
-    for status in fs.globStatus(pattern) or []:
-        attempt_dir = status.getPath().getParent()
-        batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
-        attempt = attempt_dir.getName().split("=", 1)[1]
-        if batch not in chosen or attempt < chosen[batch]:
-            chosen[batch] = attempt
-    keys = [f"{b}/{a}" for b, a in chosen.items()]
-    rows = spark.read.parquet(path)
-    picked = rows.where(F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys))
-    return picked.drop("attempt")
+    _, batches = _live(spark, path)
+    if batches:
+        rows = complete_batches(spark, path)
+        row = F.struct("batch_id", *[F.col(c) for c in rows.columns if c not in (*keys, "batch_id")])
+        latest = rows.groupBy(*keys).agg(F.max(row).alias("_latest")).select(*keys, "_latest.*")
+        latest.write.parquet(f"{path}/compacted/through={max(batches)}/attempt={uuid.uuid4().hex}")

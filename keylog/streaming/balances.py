@@ -41,7 +41,7 @@ def balance_batch_writer(path: str) -> BatchWriter:
             "acct_key", F.col("_n").alias("count"), F.col("_s").alias("balance"),
             time_ms.alias("time_ms"), format_instant_ms(time_ms).alias("time"),
         )
-        write_batch(out, path, batch_id)
+        write_batch(out, path, batch_id, ["acct_key"])
 
     return write
 

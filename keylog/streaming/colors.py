@@ -108,7 +108,7 @@ def start_color_counts(
     counts = _deltas(spark, through_dir).groupBy("color").agg(
         F.sum("delta").cast("bigint").alias("count")
     )
-    return start(counts, batch_folder_writer(out_dir), checkpoint_dir, "update", once)
+    return start(counts, batch_folder_writer(out_dir, ["color"]), checkpoint_dir, "update", once)
 
 
 def color_count_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def start_profile_merge(
     latest = changes.groupBy("user_key").agg(F.max(packed).alias("_l")).select(
         "user_key", F.col("_l.profile").alias("profile"), F.col("_l.append_ts").alias("updated_at")
     )
-    return start(latest, writer or batch_folder_writer(f"{out_dir}/changes"), checkpoint_dir, "update", once)
+    return start(latest, writer or batch_folder_writer(f"{out_dir}/changes", ["user_key"]), checkpoint_dir, "update", once)
 
 
 def live_profile_table(spark: SparkSession, out_dir: str) -> DataFrame:

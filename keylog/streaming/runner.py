@@ -21,11 +21,12 @@ from keylog.sources.sinks import complete_batches, write_batch
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def batch_folder_writer(path: str) -> BatchWriter:
-    """``foreachBatch`` function writing each micro-batch attempt to its own new folder."""
+def batch_folder_writer(path: str, keys: Sequence[str] = ()) -> BatchWriter:
+    """``foreachBatch`` function writing each micro-batch attempt to its own new folder. With ``keys``, the output is a changelog
+    and is compacted from time to time."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id)
+        write_batch(df, path, batch_id, keys)
 
     return write
 

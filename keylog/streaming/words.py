@@ -49,7 +49,7 @@ def start_word_count(
     counts = _tokens(lines.where(F.col("line").isNotNull()).dropDuplicates(list(RECORD_ID))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     rejected = lines.where(F.col("line").isNull()).dropDuplicates(list(RECORD_ID)).select("topic_part", "log_offset", "append_ts")
     return [
-        start(counts, writer or batch_folder_writer(f"{out_dir}/changes"), f"{checkpoint_dir}/counts", "update", once),
+        start(counts, writer or batch_folder_writer(f"{out_dir}/changes", ["word"]), f"{checkpoint_dir}/counts", "update", once),
         start(rejected, batch_folder_writer(f"{out_dir}/rejected"), f"{checkpoint_dir}/rejected", "append", once),
     ]
 
