@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keylog.functions.instants import format_instant_ms
-from keylog.plans.balances import parse_transactions_df
-from keylog.sources.sinks import write_batch
+from keylog.operators.tables import compacted_topic
+from keylog.plans.balances import decode_balances_df, encode_balances_df, parse_transactions_df
+from keylog.sources.sinks import write_batch, write_table
 from keylog.sources.topics import LOG_ORDER, RECORD_ID, stream_topic
 from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_positions, read_batches, single_frame, start
 
@@ -71,6 +72,42 @@ def balance_table(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def saved_balances(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The balances in the state that ``start_bank_balance`` has saved in its checkpoint, whatever became of its output."""
+    checkpoint = f"{checkpoint_dir}/balances"
+    (operator,) = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'").select("operatorId").distinct().collect()
+    state = spark.read.format("statestore").option("operatorId", operator.operatorId).load(checkpoint)
+    time_ms = F.greatest(F.col("value.max"), F.lit(0).cast("bigint"))
+    return state.select("key.acct_key", "value.count", F.col("value.sum").alias("balance"), time_ms.alias("time_ms"), format_instant_ms(time_ms).alias("time"))
+
+
+def unpublished_balances(saved: DataFrame, topic: DataFrame) -> DataFrame:
+    """Saved balances that differ from the account's last record in the balance topic, or that have none there, with the
+    count and balance last published."""
+    published = decode_balances_df(compacted_topic(topic)).select("acct_key", F.struct("count", "balance", "time_ms").alias("_last"))
+    found = saved.join(published, "acct_key", "left").where(~F.struct("count", "balance", "time_ms").eqNullSafe(F.col("_last")))
+    return found.select("acct_key", "count", "balance", "time_ms", "time", F.col("_last.count").alias("published_count"), F.col("_last.balance").alias("published_balance"))
+
+
+def repair_balance_topic(spark: SparkSession, checkpoint_dir: str, topic_dir: str, report_dir: str) -> DataFrame:
+    """Append the saved balance of every account whose last record in the topic is wrong or missing, and write the accounts
+    to ``report_dir``, which is returned. Nothing differs afterwards; if something does, an error says so."""
+    saved, topic = saved_balances(spark, checkpoint_dir), spark.read.parquet(topic_dir)
+    write_table(unpublished_balances(saved, topic), report_dir)
+    repairs = spark.read.parquet(report_dir)
+    last = topic.agg(F.max("append_ts").alias("at"), F.max("log_offset").alias("offset")).first()
+    place = [
+        F.timestamp_micros(F.unix_micros(F.greatest(F.lit(last["at"]), F.current_timestamp())) + 1).alias("append_ts"),
+        F.lit(0).alias("topic_part"),
+        (F.monotonically_increasing_id() + (last["offset"] or 0) + 1).alias("log_offset"),
+    ]
+    write_table(encode_balances_df(repairs.select("*", *place), keep=LOG_ORDER), topic_dir, mode="append")
+    left = unpublished_balances(saved, spark.read.parquet(topic_dir)).count()
+    if left:
+        raise RuntimeError(f"{left} accounts still differ from {topic_dir}: does a stream write to it?")
+    return repairs
+
+
 def _balance_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     n, s, m = state.get if state.exists else (0, 0, 0)
     pdf = single_frame(pdfs)

@@ -8,7 +8,9 @@ import json
 
 import pytest
 
+from keylog.operators.tables import compacted_topic
 from keylog.plans import balances as batch_balances
+from keylog.sources.topics import read_topic
 from keylog.streaming import balances, colors, enrichment, profiles, topics, words
 from keylog.streaming.runner import await_all, batch_folder_writer, read_batches
 from tests.test_colors import VOTES
@@ -86,6 +88,22 @@ def test_bank_balance_exactly_once_across_a_crash(spark, scratch_dir):
     assert got == want
 
 
+def test_saved_state_repairs_a_damaged_balance_topic(spark, scratch_dir):
+    rows = _txns()
+    write_topic(spark, scratch_dir, "txn_log", rows)
+    write_stream_files(spark, f"{scratch_dir}/in", "txn_log", rows, [3])
+    await_all(balances.start_bank_balance(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    topic = batch_balances.balance_changelog_df(batch_balances.parse_transactions_df(read_topic(spark, scratch_dir, "txn_log")))
+    # made-up damage: b has no record, and a lacks its last one
+    topic.where("key = encode('a', 'UTF-8') and log_offset < 6").write.parquet(f"{scratch_dir}/topic")
+    repairs = balances.repair_balance_topic(spark, f"{scratch_dir}/ck", f"{scratch_dir}/topic", f"{scratch_dir}/repairs").collect()
+    assert {(r.acct_key, r["count"], r.balance, r.published_count, r.published_balance) for r in repairs} == {("a", 3, 11, 2, 12), ("b", 2, 3, None, None)}
+    last = batch_balances.decode_balances_df(compacted_topic(spark.read.parquet(f"{scratch_dir}/topic")))
+    assert sorted(map(tuple, last.collect())) == sorted(map(tuple, batch_balances.bank_balance(spark, scratch_dir).collect()))
+    again = balances.repair_balance_topic(spark, f"{scratch_dir}/ck", f"{scratch_dir}/topic", f"{scratch_dir}/again")
+    assert again.count() == 0
+
+
 @pytest.mark.parametrize("cuts", [[], [3, 5]])
 def test_bank_balance_each_stream(spark, scratch_dir, cuts):
     rows = _txns()
