@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keylog.llm.settle import broadcast_if_small, settled
+from keylog.llm.settle import broadcast_if_small, settled, whole_row
 
 #: Relative weights, dealt to the sources in their order again and again.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -124,7 +124,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         goals.join(tried.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left")
         .select(F.struct("source").alias("of"), "source_size", "target", F.coalesce(F.array_min(misses)["phase"], F.lit(0.0)).alias("phase"))
     )
-    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source_col].alias("source"), size.alias("size"), draw.alias("draw"))
+    row = docs.select(whole_row(docs), docs[source_col].alias("source"), size.alias("size"), draw.alias("draw"))
     row = with_rate(row.withColumn("length_class", length_class)).withColumn("of", F.struct("source")).join(broadcast_if_small(phases), "of")
     decided = F.struct("size", "source_size", "target", copies(F.col("phase")).alias("copies"))
     return row.select("row", decided.alias("mix"))

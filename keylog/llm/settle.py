@@ -35,6 +35,11 @@ def broadcast_if_small(df: DataFrame, weight: Column | None = None) -> DataFrame
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct ``row``, so that none can clash with columns added beside it."""
+    return F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns]).alias("row")
+
+
 def keep_one(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``text_key``, ``kept``) keeps, one of each
     that repeats an id and text. ``key`` computes ``text_key`` from ``docs``.
@@ -43,8 +48,9 @@ def keep_one(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
     """
     counted = verdicts.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
     exceptions = broadcast_if_small(counted.where("repeated or not kept").select(F.struct("doc_id", "text_key").alias("at"), "kept"))
-    at = F.struct(F.col("doc_id"), key.alias("text_key"))
-    single = docs.join(exceptions.select("at"), at.eqNullSafe(F.col("at")), "left_anti")
-    repeated = docs.join(exceptions.where("kept").select("at"), at.eqNullSafe(F.col("at")), "left_semi")
-    chosen = repeated.groupBy(at.alias("at")).agg(F.min_by(F.struct(*repeated.columns), F.lit(0)).alias("row"))
-    return single.union(chosen.select("row.*"))
+    rows = docs.select(whole_row(docs), F.struct(F.col("doc_id"), key.alias("text_key")).alias("of"))
+    excepted = F.col("of").eqNullSafe(F.col("at"))
+    single = rows.join(exceptions.select("at"), excepted, "left_anti")
+    repeated = rows.join(exceptions.where("kept").select("at"), excepted, "left_semi")
+    chosen = repeated.groupBy("of").agg(F.min_by("row", F.lit(0)).alias("row"))
+    return single.select("row").union(chosen.select("row")).select("row.*")

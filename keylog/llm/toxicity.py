@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keylog.llm.settle import whole_row
 from keylog.llm.shingles import words_of_texts
 
 #: Terms share 2**TERM_BITS slots; a pair of terms interacts by the product of two vectors of FACTORS numbers.
@@ -167,7 +168,7 @@ def _scored_rows(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
                 part = batch.slice(start, 256)
                 yield pa.record_batch([part["row"], pa.array(model.score(_texts(part)), pa.float64())], ["row", "toxicity"])
 
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"))
+    packed = docs.select(whole_row(docs), F.col("text").cast("string").alias("text"))
     schema = f"row {packed.schema['row'].dataType.simpleString()}, toxicity double"
     return packed.mapInArrow(scored, schema)
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from keylog.llm.exact_duplicates import drop_exact_duplicates
 from keylog.llm.fixity import audit
 from keylog.llm.mixing import mix, mixed, targets
+from keylog.llm.near_duplicates import drop_near_duplicates
 from keylog.llm.packing import pack
 from keylog.llm.similar_vectors import similar_vectors
 from keylog.llm.toxicity import THRESHOLD, drop_toxic, held_out, score_toxicity, train
@@ -68,6 +71,17 @@ def test_toxicity_on_documents_kept_out_of_training(spark):
     assert drop_toxic(docs.limit(0), labels.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("stage", [drop_exact_duplicates, drop_near_duplicates, mixed, pack, lambda docs: drop_toxic(docs, docs.select("doc_id", F.lit(0).alias("toxic")))])
+def test_columns_with_clashing_and_odd_names(spark, stage):
+    texts = ["one two three four five six", "one two three four five six", "seven eight nine ten eleven", None]
+    names = "at long, of long, row long, key long, size long, kept long, `a.b` long, `c``d` long"
+    docs = spark.createDataFrame([(i, text, "s", *range(8)) for i, text in enumerate(texts)], f"doc_id long, text string, source string, {names}")
+    found = stage(docs)
+    assert found.count() >= 3
+    if stage is not pack:
+        assert found.columns == docs.columns and {tuple(row)[3:] for row in found.collect()} == {tuple(range(8))}
+
+
 def test_vectors_link_as_in_a_full_comparison(spark):
     draw = np.random.default_rng(6)
     centres = draw.normal(size=(40, 16))
