@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from keylog.llm.settle import whole_row
 from keylog.llm.shingles import words_of_texts
@@ -169,8 +170,7 @@ def _scored_rows(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
                 yield pa.record_batch([part["row"], pa.array(model.score(_texts(part)), pa.float64())], ["row", "toxicity"])
 
     packed = docs.select(whole_row(docs), F.col("text").cast("string").alias("text"))
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, toxicity double"
-    return packed.mapInArrow(scored, schema)
+    return packed.mapInArrow(scored, StructType([packed.schema["row"], StructField("toxicity", DoubleType())]))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
