@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from keylog.plans import accounts, balances, buyers, colors, enrichment, profiles, topics, words
+from keylog.plans import accounts, balances, buyers, colors, enrichment, profiles, search, topics, words
 
-_MODULES = (words, colors, balances, accounts, profiles, enrichment, buyers, topics)
+_MODULES = (words, colors, balances, accounts, profiles, enrichment, buyers, search, topics)
 
 
 def jobs() -> dict[str, object]:

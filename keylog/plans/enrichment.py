@@ -35,10 +35,12 @@ def enriched_text(purchase: Column, profile: Column, matched: Column) -> Column:
 
 
 def asof_profiles_df(
-    purchases: DataFrame, changes: DataFrame, with_final: bool = False, num_partitions: int | None = None
+    purchases: DataFrame, changes: DataFrame, with_final: bool = False, num_partitions: int | None = None, isolate_input: bool = False
 ) -> DataFrame:
     """Per counted purchase: ``asof_found``/``asof_profile`` and, optionally, the final profile.
 
+    ``isolate_input`` reads each topic once, for one more shuffle (see ``keyed_scan``).
+
     Output columns: topic_part, log_offset, user_key, purchase, asof_found, asof_profile and,
     with ``with_final``, final_found (the user has any profile record) and final_profile.
     """
@@ -72,6 +74,7 @@ def asof_profiles_df(
         carries=carries,
         dedupe=["_phase", "_kind", "topic_part", "log_offset"],
         num_partitions=num_partitions,
+        isolate_input=isolate_input,
     )
     out = ["topic_part", "log_offset", "user_key", "purchase",
            F.col("asof_profile_found").alias("asof_found"), "asof_profile"]
@@ -147,7 +150,7 @@ def enrich_purchases_inner_final(spark: SparkSession, data_dir: str) -> DataFram
 
 def enrich_purchases_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both as-of outputs from one read of the purchases, tagged ``inner`` and ``left``."""
-    asof = asof_profiles_df(*_inputs(spark, data_dir))
+    asof = asof_profiles_df(*_inputs(spark, data_dir), isolate_input=True)
     matched = _matched("asof_found", "asof_profile")
     targets = F.when(matched, F.array(F.lit("left"), F.lit("inner"))).otherwise(F.array(F.lit("left")))
     return asof.select(
@@ -193,7 +196,7 @@ def run_enrichment(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
     Outputs: ``left/`` and ``inner/``, each keyed by user.
     """
-    asof = asof_profiles_df(*_inputs(spark, data_dir))
+    asof = asof_profiles_df(*_inputs(spark, data_dir), isolate_input=True)
     matched = _matched("asof_found", "asof_profile")
     left = asof.select(
         "topic_part", "log_offset", "user_key", matched.alias("_matched"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keylog.operators.keyed_scan import LastSeen, keyed_scan
 from keylog.operators.tables import latest_per_key, live_table
+from keylog.plans.topics import PARTITIONS, published_df, write_topic
 from keylog.sources.sinks import write_table
 from keylog.sources.topics import LOG_ORDER, RECORD_ID, read_topic
 
@@ -124,3 +125,16 @@ def run_compact_changelog(spark: SparkSession, data_dir: str, out_dir: str) -> N
 
 def run_profile_diff(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_table(profile_diff_records(spark, data_dir), out_dir, key="user_key")
+
+
+def run_publish_profile_diff(
+    spark: SparkSession, data_dir: str, out_dir: str,
+    since: dt.datetime = DEFAULT_DIFF_FROM, until: dt.datetime = DEFAULT_DIFF_TO, partitions: int = PARTITIONS,
+) -> None:
+    """Publish the changes between two snapshots as a ``profile_changes`` topic of their own, appended at ``until``.
+
+    Read after the changelog up to ``since``, it gives the table at ``until``.
+    """
+    placed = published_df(profile_diff_records(spark, data_dir, since, until), "user_key", ["user_key"], partitions)
+    message = (F.col("log_offset") * partitions + F.col("topic_part")).alias("msg_id")
+    write_topic(placed.select("*", message, F.lit(until).alias("append_ts")), out_dir, "profile_changes")

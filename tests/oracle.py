@@ -22,8 +22,9 @@ def duck_result(sql: str, data_dir: str) -> list[dict]:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
+    if isinstance(v, float):
+        # The two engines' logarithms can differ in the last digit.
+        return None if pd.isna(v) else float(f"{v:.12g}") + 0.0
     if v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):

@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from keylog.plans import accounts, balances, buyers, colors, enrichment, profiles, topics, words
+from keylog.plans import accounts, balances, buyers, colors, enrichment, profiles, search, topics, words
 from keylog.plans.sql import expected_sql
 from tests.oracle import diff
 
 JOBS = {
     name: getattr(mod, name)
-    for mod in (accounts, balances, buyers, colors, enrichment, profiles, topics, words)
+    for mod in (accounts, balances, buyers, colors, enrichment, profiles, search, topics, words)
     for name in expected_sql()
     if hasattr(mod, name) and callable(getattr(mod, name))
 }
