@@ -24,6 +24,7 @@ from keylog.operators.tables import compacted_topic
 from keylog.plans.balances import decode_balances_df, encode_balances_df, parse_transactions_df
 from keylog.sources.sinks import write_batch, write_table
 from keylog.sources.topics import LOG_ORDER, RECORD_ID, stream_topic
+from keylog.streaming.arrivals import first_arrivals
 from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "topic_part", "log_offset"]
@@ -157,14 +158,11 @@ def start_dedupe_redeliveries(
     spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> StreamingQuery:
-    """Keep the first record in log order of every message id; write those that a micro-batch touched."""
-    records = stream_topic(spark, source, "txn_log", max_files_per_trigger)
-    order = [F.col(c) for c in LOG_ORDER]
-    firsts = records.groupBy("msg_id").agg(F.min(F.struct(*order, "acct_key", "payload")).alias("first"))
-    return start(firsts, batch_folder_writer(out_dir), checkpoint_dir, "update", once)
+    """Append the first record of every message id to ``out_dir``; redelivered messages add nothing."""
+    firsts = first_arrivals(stream_topic(spark, source, "txn_log", max_files_per_trigger), "msg_id")
+    return start(firsts, batch_folder_writer(out_dir), checkpoint_dir, "append", once)
 
 
 def dedupe_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The first record of every message id, from the rows that ``start_dedupe_redeliveries`` wrote."""
-    firsts = read_batches(spark, out_dir).groupBy("msg_id").agg(F.min("first").alias("first"))
-    return firsts.select("msg_id", *[f"first.{c}" for c in ("topic_part", "log_offset", "append_ts", "acct_key", "payload")])
+    """The first record of every message id, as ``start_dedupe_redeliveries`` wrote them."""
+    return read_batches(spark, out_dir).select("msg_id", "topic_part", "log_offset", "append_ts", "acct_key", "payload")

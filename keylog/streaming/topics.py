@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keylog.sources.topics import RECORD_ID, stream_topic
+from keylog.sources.topics import stream_topic
+from keylog.streaming.arrivals import first_arrivals
 from keylog.streaming.runner import BatchWriter, batch_folder_writer, read_batches, start
 
 
@@ -13,9 +14,9 @@ def start_topic_mirror(
     spark: SparkSession, source: str, topic: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, writer: BatchWriter | None = None, once: bool = True,
 ) -> StreamingQuery:
-    """Copy every record once to ``out_dir``: rewritten copies are dropped by a streaming
-    de-duplication on the record id, and a re-run batch replaces its own output folder."""
-    records = stream_topic(spark, source, topic, max_files_per_trigger).dropDuplicates(list(RECORD_ID))
+    """Copy every record once to ``out_dir``: rewritten copies are dropped by the offsets seen of each partition, and of a
+    re-run batch readers take one attempt."""
+    records = first_arrivals(stream_topic(spark, source, topic, max_files_per_trigger), "log_offset", within=["topic_part"])
     return start(records, writer or batch_folder_writer(out_dir), checkpoint_dir, "append", once)
 
 
