@@ -15,8 +15,8 @@ from keylog.llm.small_world import BATCH, LINKS, SmallWorld, build, search
 COSINE = 0.9
 #: Graphs, and blocks of queries that each is searched for. A shard grows with the table, up to SHARD_VECTORS.
 SHARDS, BLOCKS, SHARD_VECTORS = 8, 4, 1_000_000
-#: Width of the first beam, and the share of links that a search must find of those of the audited queries.
-BEAM, AUDITED, RECALL = 32, 24, 0.98
+#: Width of the first beam, the queries whose neighbours are also found by comparing all vectors, and the share of those that a search must find.
+BEAM, AUDITED, RECALL = 32, 128, 0.98
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -35,7 +35,7 @@ def _graph_of_shard(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _links_in_shard(least: float):
     def links(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        """Search one graph for a block of queries. Gives each query the number of vectors linked to it,
+        """Search one graph for a block of queries. Gives each query the number of vectors linked to it, without its own copies,
         and one link that leads towards the least node of all that are connected here."""
         if index.empty or queries.empty:
             return pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
@@ -47,21 +47,26 @@ def _links_in_shard(least: float):
         graph = SmallWorld(exact.astype(np.float32), layers, 0)
         nodes, own, weight = index["node"].to_numpy(), queries["node"].to_numpy(), index["vectors"].to_numpy()
 
-        def found(some: np.ndarray, beam: int) -> tuple[list[np.ndarray], np.ndarray]:
-            """The linked places of each query, and whether its beam was full of them."""
+        def found(some: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+            """The places that a search finds for each query, and which of them are linked to it."""
             ids, _ = search(graph, asked[some].astype(np.float32), beam)
             sims = np.einsum("qd,qkd->qk", asked[some], exact[ids])
-            linked = (ids >= 0) & (sims >= least)
-            return [row[keep] for row, keep in zip(ids, linked, strict=True)], linked.all(axis=1) & (beam < len(index))
+            return ids, (ids >= 0) & (sims >= least)
+
+        def neighbours(q: int) -> np.ndarray:
+            """The vectors linked to a query and the nearest one, linked or not, but never the query itself."""
+            sims = np.where(nodes == own[q], -2.0, exact @ asked[q])
+            return np.flatnonzero(sims >= min(least, max(sims.max(), -1.5)))
 
         audited = np.unique(np.linspace(0, len(own) - 1, AUDITED).astype(int))
-        true = (asked[audited] @ exact.T >= least).sum()
+        near = [neighbours(q) for q in audited]
         beam = min(BEAM, len(index))
         while beam < len(index):
-            hits, full = found(audited, beam)
-            # Full beams are widened below for each query by itself.
-            missed = sum((asked[q] @ exact.T >= least).sum() - len(hit) for q, hit, f in zip(audited, hits, full, strict=True) if not f)
-            if missed <= (1 - RECALL) * true:
+            ids, linked = found(audited, beam)
+            # Beams full of links are widened below for each query by itself.
+            tested = [(true, row) for true, row, full in zip(near, ids, linked.all(axis=1), strict=True) if not full]
+            missed = sum((~np.isin(true, row)).sum() for true, row in tested)
+            if missed <= (1 - RECALL) * sum(len(true) for true, _ in tested):
                 break
             beam = min(beam * 2, len(index))
         label: dict[int, int] = {}
@@ -78,9 +83,12 @@ def _links_in_shard(least: float):
             step = max(16, BATCH * BEAM // beam)
             for at in range(0, len(waiting), step):
                 some = waiting[at : at + step]
-                hits, full = found(some, beam)
+                ids, linked = found(some, beam)
+                full = linked.all(axis=1) & (beam < len(index))
                 wider.append(some[full])
-                for q, hit in zip(some[~full], (h for h, f in zip(hits, full, strict=True) if not f), strict=True):
+                for q, places, keep in zip(some[~full], ids[~full], linked[~full], strict=True):
+                    hit = places[keep]
+                    hit = hit[nodes[hit] != own[q]]
                     counts[q] = weight[hit].sum()
                     for other in {root(int(node)) for node in nodes[hit]} | {int(own[q])}:
                         a, b = root(int(own[q])), root(other)
@@ -100,8 +108,8 @@ def similar_vectors(vectors: DataFrame, least: float = COSINE, id_col: str = "ve
     ``component_id`` (the smallest id reachable, its own included) and ``kept`` (whether that is its own).
 
     Equal vectors are searched for once. The others are dealt to shards at random; each shard gets a
-    hierarchical small-world graph, and every vector is looked for in every shard. Beams widen until an
-    exact comparison of a few queries finds too little missing, and for a query whose whole beam is
+    hierarchical small-world graph, and every vector is looked for in every shard. Beams widen until
+    an exact comparison of some queries, linked or not, finds too little missing, and for a query whose whole beam is
     linked, until it is not. Cosines are then computed in double precision, so no false link remains.
 
     Vectors that are null, empty or zero, or hold nulls, NaN or infinities, link with nothing, nor do
@@ -130,11 +138,11 @@ def similar_vectors(vectors: DataFrame, least: float = COSINE, id_col: str = "ve
 
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     component = connected_components(links)
-    known = distinct.select("node", "vec_id").join(counts, "node").join(component, "node")
+    known = distinct.select("node", "vec_id", "vectors").join(counts, "node").join(component, "node")
     smallest = known.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     smallest = smallest.select(F.struct("component").alias("at"), "component_id")
     known = known.withColumn("at", F.struct("component")).join(smallest, "at")
-    known = known.select(F.struct("node").alias("at"), F.greatest(F.col("links") - 1, F.lit(0)).alias("n_links"), "component_id")
+    known = known.select(F.struct("node").alias("at"), (F.col("links") + F.col("vectors") - 1).alias("n_links"), "component_id")
     out = source.select("vec_id", F.struct("node").alias("at")).join(known, "at", "left")
     alone = F.col("at.node").isNull()
     component_id = F.when(alone, F.col("vec_id")).otherwise(F.col("component_id"))
