@@ -15,7 +15,7 @@ ARCHIVE_RECORDS = 4096
 
 
 def archive_records(pages: DataFrame, place: tuple[Column, Column]) -> DataFrame:
-    """WARC records of ``pages`` (``page_id``, ``url``, ``html``): ``archive``, ``offset``, ``record``.
+    """WARC records of ``pages`` (``page_id``, ``url``, ``html``): ``archive``, ``row`` (its order there), ``record``.
 
     ``place`` gives the file that holds a page and its row there. Each run of 4096 rows of a file becomes
     an archive, so that archives have a bounded size and come out the same in every run. Null urls and pages count as empty.
@@ -27,13 +27,26 @@ def archive_records(pages: DataFrame, place: tuple[Column, Column]) -> DataFrame
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce(F.col("url").cast("string"), F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
-    records = pages.select(
+    return pages.select(
         F.concat_ws("-", F.sha1(F.element_at(F.split(file, "/"), -1)), F.floor(row / ARCHIVE_RECORDS)).alias("archive"),
         row.alias("row"), F.concat(head, body, F.lit("\r\n\r\n")).alias("record"),
     )
+
+
+def record_digest(record: Column) -> Column:
+    """The SHA-256 of a record; null counts as empty."""
+    return F.sha2(F.coalesce(record.cast("binary"), F.lit(b"")), 256)
+
+
+def placed_digests(records: DataFrame, stored: Column | None = None) -> DataFrame:
+    """``archive``, ``offset``, ``row`` and ``hash`` of the records of ``archive_records``, laid end to end.
+
+    Records are hashed where they are read; only their lengths and hashes are shuffled. ``stored`` is what a copy holds in a record's place.
+    """
+    digest = record_digest(F.col("record") if stored is None else stored)
+    short = records.select("archive", "row", F.octet_length("record").cast("long").alias("size"), digest.alias("hash"))
     before = Window.partitionBy("archive").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).cast("long")
-    return records.select("archive", offset.alias("offset"), "record")
+    return short.select("archive", F.coalesce(F.sum("size").over(before), F.lit(0)).cast("long").alias("offset"), "row", "hash")
 
 
 def _digest(children: str) -> Column:
@@ -61,7 +74,7 @@ def _differing(one: DataFrame, two: DataFrame, key: str) -> DataFrame:
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    """Records (``archive``, ``offset``, ``record``) that differ between two replicas.
+    """Records that differ between two replicas, each given as ``archive``, ``offset`` and ``record``, or ``hash`` in its place.
 
     Each replica is hashed where it lies, record by record, and the hashes are joined into a tree over
     ranges of offsets. The roots are compared first; below a range that agrees, nothing is looked at.
@@ -71,7 +84,7 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """
     hashed = []
     for copy in (primary, replica):
-        digest = F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit(b"")), 256)
+        digest = F.col("hash") if "hash" in copy.columns else record_digest(F.col("record"))
         one = copy.select("archive", F.col("offset").cast("long").alias("offset"), digest.alias("hash"))
         hashed.append(settled(one.groupBy("archive", "offset").agg(F.array_join(F.sort_array(F.collect_list("hash")), "+").alias("hash"))))
     levels = list(zip(*map(_tree, hashed), strict=True))
