@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from keylog.llm.exact_duplicates import normalised
 
-#: Words that a bin holds, documents of one source that it takes at most, and documents packed together.
-CAPACITY, PER_SOURCE, SHARD_DOCS = 2048, 4, 2048
+#: Words that a bin holds, and documents of one source that it takes at most.
+CAPACITY, PER_SOURCE = 2048, 4
+#: Documents packed together, and the bytes of their texts: about so many at most.
+SHARD_DOCS, SHARD_BYTES = 2048, 1 << 25
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -60,20 +63,27 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int, per_source: int)
     return chosen
 
 
+def _cut(capacity: int):
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            for start in range(0, len(rows), 256):
+                some = rows.iloc[start : start + 256]
+                found = [list(enumerate(pieces(text, capacity))) for text in some["text"]]
+                out = some.drop(columns="text").loc[some.index.repeat([len(parts) for parts in found])]
+                flat = [(k, size, piece) for parts in found for k, (size, piece) in parts]
+                out["piece"], out["n_words"], out["text"] = zip(*flat, strict=True)
+                yield out
+
+    return cut
+
+
 def _pack_shard(capacity: int, per_source: int):
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "cluster", "text"], na_position="last", ignore_index=True)
+        rows = rows.sort_values(["doc_id", "cluster", "piece", "text"], na_position="last", ignore_index=True)
         source, cluster = pd.factorize(rows["source"], use_na_sentinel=False)[0], pd.factorize(rows["cluster"])[0]
-        out, items = [], []
-        for i, (doc_id, text) in enumerate(zip(rows["doc_id"], rows["text"], strict=True)):
-            for k, (size, piece) in enumerate(pieces(text, capacity)):
-                out.append((rows["shard"].iloc[0], doc_id, k, size, piece))
-                items.append((size, int(source[i]), int(cluster[i])))
-        packed = pd.DataFrame(out, columns=["shard", "doc_id", "piece", "n_words", "text"])
-        packed["bin"] = best_fit(items, capacity, per_source)
-        packed["bin_offset"] = packed.groupby("bin")["n_words"].cumsum() - packed["n_words"]
-        packed["doc_id"] = packed["doc_id"].astype("Int64")
-        return packed
+        rows["bin"] = best_fit(list(zip(rows["n_words"].tolist(), source.tolist(), cluster.tolist(), strict=True)), capacity, per_source)
+        rows["bin_offset"] = rows.groupby("bin")["n_words"].cumsum() - rows["n_words"]
+        return rows[["shard", "doc_id", "piece", "n_words", "text", "bin", "bin_offset"]]
 
     return pack
 
@@ -90,18 +100,21 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
     ``n_words``, ``bin_offset`` (words before it in the bin) and ``text``. Null texts count as empty, and
     texts without words take a place of size 0. A null source is a source of its own. Other columns are ignored.
 
-    Documents are dealt by a hash of id and cluster to shards of about the same number, each packed by itself. So a
-    task's memory is bounded, a source or group of copies of any size is spread over all shards, and the
-    bins left open at the end are few per shard.
+    Pieces are cut where documents are read, then dealt by a hash to shards, as many as the number of documents and the size of
+    their texts call for. Each shard is packed by itself. So a task's memory is bounded however long documents are, a source or
+    group of copies of any size is spread over all shards, and the bins left open at the end are few per shard.
     """
     text = F.col("text").cast("string")
     cluster = F.xxhash64(normalised(text)) if cluster_col is None else F.xxhash64(cluster_col)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), text.alias("text"), cluster.alias("cluster"))
-    shards = docs.count() // SHARD_DOCS + 1
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)))
-    schema = "shard long, doc_id long, piece int, n_words long, text string, bin long, bin_offset long"
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = max(count // SHARD_DOCS, size // SHARD_BYTES) + 1
+    # Ids travel as text: beside a null, pandas would turn them into fractions.
+    cut = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(_cut(capacity), "doc_id string, source string, cluster long, piece int, n_words long, text string")
+    dealt = cut.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(shards)))
+    schema = "shard long, doc_id string, piece int, n_words long, text string, bin long, bin_offset long"
     packed = dealt.groupBy("shard").applyInPandas(_pack_shard(capacity, per_source), schema)
-    return packed.select("shard", "bin", "doc_id", "piece", "n_words", "bin_offset", "text")
+    return packed.select("shard", "bin", F.col("doc_id").cast("long").alias("doc_id"), "piece", "n_words", "bin_offset", "text")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

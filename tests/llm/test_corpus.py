@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keylog.llm.exact_duplicates import drop_exact_duplicates
-from keylog.llm.fixity import audit
+from keylog.llm.fixity import archive_records, audit, placed_digests
 from keylog.llm.mixing import mix, mixed, targets
 from keylog.llm.near_duplicates import drop_near_duplicates
 from keylog.llm.packing import pack
@@ -53,6 +54,16 @@ def test_bins_hold_whole_texts_without_conflicts(spark):
         assert sum(" ".join(row.text.split()) == "same text" for row in content) <= 1
 
 
+def test_long_documents_are_packed_by_many_tasks(spark):
+    long = " ".join(map(str, range(6_000_000)))
+    docs = spark.createDataFrame([(2**60 + 1, long, "a"), (None, "no id", None)], "doc_id long, text string, source string")
+    found = pack(docs).drop("text")
+    assert found.select("shard").distinct().count() > 1
+    rows = found.where("doc_id is not null").agg(F.min("doc_id"), F.max("doc_id"), F.sum("n_words"), F.max("n_words"), F.count("*")).first()
+    assert tuple(rows) == (2**60 + 1, 2**60 + 1, 6_000_000, 2048, 2930)
+    assert pack(docs.limit(0)).count() == 0
+
+
 def test_toxicity_on_documents_kept_out_of_training(spark):
     # Made-up insults stand for real ones.
     draw = random.Random(4)
@@ -100,6 +111,7 @@ def test_vectors_link_as_in_a_full_comparison(spark):
         reach = np.where(linked, reach[None, :], len(ids)).min(axis=1)
     assert sum(found[i].component_id != ids[r] for i, r in zip(ids, reach, strict=True)) <= len(ids) * 0.02
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(9001, 9006))
+    assert similar_vectors(spark.createDataFrame(rows[:0], "vec_id long, embedding array<float>")).count() == 0
 
 
 def test_audit_finds_the_damaged_records(spark):
@@ -112,3 +124,18 @@ def test_audit_finds_the_damaged_records(spark):
     found = {(row.archive, row.offset, row.fault) for row in audit(primary, copy).collect()}
     assert found == {("archive2", 77000, "missing"), ("archive9", 0, "extra"), (*replica[5][:2], "changed"), (*replica[2000][:2], "changed")}
     assert audit(primary, primary).count() == 0
+    assert audit(primary.limit(0), primary.limit(0)).count() == 0
+
+
+def test_records_are_placed_end_to_end_by_their_digests(spark):
+    rows = [(i, f"http://site/{i}" if i % 5 else None, "é" * (i % 7) if i % 3 else None) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = archive_records(pages, (F.lit("made/up/file"), F.col("page_id")))
+    at, want = 0, set()
+    for row in sorted(records.collect(), key=lambda row: row.row):
+        body = row.record.encode()
+        want.add((at, hashlib.sha256(body).hexdigest()))
+        at += len(body)
+    assert {(row.offset, row.hash) for row in placed_digests(records).collect()} == want
+    damaged = placed_digests(records, F.when(F.col("row") == 3, "x").otherwise(F.col("record")))
+    assert [row.fault for row in audit(placed_digests(records), damaged).collect()] == ["changed"]
