@@ -15,7 +15,8 @@ from keylog.llm.small_world import BATCH, LINKS, SmallWorld, build, search
 COSINE = 0.9
 #: Graphs, and blocks of queries that each is searched for. A shard grows with the table, up to SHARD_VECTORS.
 SHARDS, BLOCKS, SHARD_VECTORS = 8, 4, 1_000_000
-#: Width of the first beam, the queries whose neighbours are also found by comparing all vectors, and the share of those that a search must find.
+#: Width of the first beam, the queries whose links are also found by comparing all vectors, as many probes with a link each, and the share
+#: of those links that a search must find.
 BEAM, AUDITED, RECALL = 32, 128, 0.98
 
 
@@ -33,6 +34,15 @@ def _graph_of_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["size", "shard", "node", "vectors", "place", "links", "embedding"]]
 
 
+def _probes(vectors: np.ndarray, least: float) -> np.ndarray:
+    """A unit vector beside each of ``vectors``, in a random direction and barely near enough to be linked to it."""
+    cosine = min(1.0, least + 0.01 * (1 - least))
+    aside = np.random.default_rng(0).standard_normal(vectors.shape)
+    aside -= np.einsum("qd,qd->q", aside, vectors)[:, None] * vectors
+    length = np.linalg.norm(aside, axis=1)[:, None]
+    return np.where(length > 1e-6, cosine * vectors + np.sqrt(1 - cosine**2) * aside / np.maximum(length, 1e-6), vectors)
+
+
 def _links_in_shard(least: float):
     def links(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         """Search one graph for a block of queries. Gives each query the number of vectors linked to it, without its own copies,
@@ -48,18 +58,18 @@ def _links_in_shard(least: float):
         nodes, own, weight = index["node"].to_numpy(), queries["node"].to_numpy(), index["vectors"].to_numpy()
 
         def found(some: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-            """The places that a search finds for each query, and which of them are linked to it."""
-            ids, _ = search(graph, asked[some].astype(np.float32), beam)
-            sims = np.einsum("qd,qkd->qk", asked[some], exact[ids])
+            """The places that a search finds for each vector, and which of them are linked to it."""
+            ids, _ = search(graph, some.astype(np.float32), beam)
+            sims = np.einsum("qd,qkd->qk", some, exact[ids])
             return ids, (ids >= 0) & (sims >= least)
 
-        def neighbours(q: int) -> np.ndarray:
-            """The vectors linked to a query and the nearest one, linked or not, but never the query itself."""
-            sims = np.where(nodes == own[q], -2.0, exact @ asked[q])
-            return np.flatnonzero(sims >= min(least, max(sims.max(), -1.5)))
-
-        audited = np.unique(np.linspace(0, len(own) - 1, AUDITED).astype(int))
-        near = [neighbours(q) for q in audited]
+        # Few queries may have links, so probes that have one for certain show whether a search misses any.
+        some = np.unique(np.linspace(0, len(own) - 1, AUDITED).astype(int))
+        beside = np.unique(np.linspace(0, len(index) - 1, AUDITED).astype(int))
+        audited = np.concatenate((asked[some], _probes(exact[beside], least)))
+        itself = np.concatenate((own[some], np.zeros(len(beside), np.int64)))
+        probe = np.arange(len(audited)) >= len(some)
+        near = [np.flatnonzero((exact @ one >= least) & (free | (nodes != node))) for one, node, free in zip(audited, itself, probe, strict=True)]
         beam = min(BEAM, len(index))
         while beam < len(index):
             ids, linked = found(audited, beam)
@@ -83,7 +93,7 @@ def _links_in_shard(least: float):
             step = max(16, BATCH * BEAM // beam)
             for at in range(0, len(waiting), step):
                 some = waiting[at : at + step]
-                ids, linked = found(some, beam)
+                ids, linked = found(asked[some], beam)
                 full = linked.all(axis=1) & (beam < len(index))
                 wider.append(some[full])
                 for q, places, keep in zip(some[~full], ids[~full], linked[~full], strict=True):
@@ -109,7 +119,7 @@ def similar_vectors(vectors: DataFrame, least: float = COSINE, id_col: str = "ve
 
     Equal vectors are searched for once. The others are dealt to shards at random; each shard gets a
     hierarchical small-world graph, and every vector is looked for in every shard. Beams widen until
-    an exact comparison of some queries, linked or not, finds too little missing, and for a query whose whole beam is
+    an exact comparison of some queries, and of probes made to have a link, finds too little missing, and for a query whose whole beam is
     linked, until it is not. Cosines are then computed in double precision, so no false link remains.
 
     Vectors that are null, empty or zero, or hold nulls, NaN or infinities, link with nothing, nor do
