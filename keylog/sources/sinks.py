@@ -27,8 +27,8 @@ def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "e
     df.write.mode(mode).parquet(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str] = ()) -> None:
-    """Write one micro-batch attempt to a new folder ``path/batch_id=<n>/attempt=<id>``.
+def write_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str] = ()) -> str:
+    """Write one micro-batch attempt to a new folder ``path/batch_id=<n>/attempt=<id>``, which is returned.
 
     A micro-batch re-run after a crash between writing and committing writes the same rows
     again under a new attempt; readers take exactly one complete attempt per batch
@@ -37,12 +37,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str] = (
     batches, what was written before is compacted.
     """
     if keys and batch_id and batch_id % COMPACT_EVERY == 0:
-        compact_changelog(df.sparkSession, path, keys)
-    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        compact_changelog(df.sparkSession, path, keys, before=batch_id)
+    attempt = f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    return attempt
 
 
-def _first_complete(spark: SparkSession, path: str, number: str, above: int = -1) -> dict[int, str]:
-    """The first complete attempt (by name) in each folder ``path/<number>=<n>`` with ``n`` over ``above``. An attempt is complete
+def _first_complete(spark: SparkSession, path: str, number: str, above: int = -1, before: int | None = None) -> dict[int, str]:
+    """The first complete attempt (by name) in each folder ``path/<number>=<n>`` with ``n`` over ``above`` and under ``before``. An attempt is complete
     once its ``_SUCCESS`` marker exists; complete attempts of a batch have identical rows."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     folders = jvm.org.apache.hadoop.fs.Path(f"{path}/{number}=*")
@@ -50,7 +52,7 @@ def _first_complete(spark: SparkSession, path: str, number: str, above: int = -1
     found = {}
     for folder in files.globStatus(folders) or []:
         n = int(folder.getPath().getName().split("=", 1)[1])
-        if n > above:
+        if n > above and (before is None or n < before):
             markers = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder.getPath(), "attempt=*/_SUCCESS")) or []
             attempts = sorted(marker.getPath().getParent().toString() for marker in markers)
             if attempts:
@@ -58,18 +60,20 @@ def _first_complete(spark: SparkSession, path: str, number: str, above: int = -1
     return found
 
 
-def _live(spark: SparkSession, path: str) -> tuple[str | None, dict[int, str]]:
+def _live(spark: SparkSession, path: str, before: int | None = None) -> tuple[str | None, dict[int, str]]:
     """The folder of the latest compaction, if any, and those of the batches written since."""
-    compacted = _first_complete(spark, f"{path}/compacted", "through")
+    compacted = _first_complete(spark, f"{path}/compacted", "through", before=before)
     through = max(compacted, default=-1)
-    return compacted.get(through), _first_complete(spark, path, "batch_id", through)
+    return compacted.get(through), _first_complete(spark, path, "batch_id", through, before)
 
 
-def complete_batches(spark: SparkSession, path: str) -> DataFrame:
+def complete_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of every micro-batch under ``path``, each once, with their ``batch_id``. Of batches that are compacted, only the
-    latest row of each key is left."""
-    compacted, batches = _live(spark, path)
+    latest row of each key is left. With ``before``, only the batches before that one count, and None says that there are none."""
+    compacted, batches = _live(spark, path, before)
     if compacted is None and not batches:
+        if before is not None:
+            return None
         return spark.read.parquet(path).where("false").drop("attempt")
     parts = [spark.read.parquet(compacted)] if compacted else []
     if batches:
@@ -77,15 +81,15 @@ def complete_batches(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> None:
     """Gather the latest row of each key into one folder, which readers take instead of the batches so far.
 
     Reads the last compaction and the batches written since, so the work follows the number of keys and of new rows. Old folders
-    stay where they are, unread. Without new batches, nothing is written.
+    stay where they are, unread. Without new batches, nothing is written. ``before`` leaves out that batch and later ones.
     """
-    _, batches = _live(spark, path)
+    _, batches = _live(spark, path, before)
     if batches:
-        rows = complete_batches(spark, path)
+        rows = complete_batches(spark, path, before)
         row = F.struct("batch_id", *[F.col(c) for c in rows.columns if c not in (*keys, "batch_id")])
         latest = rows.groupBy(*keys).agg(F.max(row).alias("_latest")).select(*keys, "_latest.*")
         latest.write.parquet(f"{path}/compacted/through={max(batches)}/attempt={uuid.uuid4().hex}")

@@ -2,23 +2,19 @@
 
 * ``start_word_count``: all-time counts in Spark's state store; each micro-batch writes the
   counts it changed (a changelog); null lines go to a rejected-records sink.
-* ``start_word_count_each``: the running count after every occurrence, from per-word state.
+* ``start_word_count_each``: the running count after every occurrence, from a table of totals per word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keylog.functions.text import tokenize
 from keylog.sources.topics import RECORD_ID, stream_topic
-from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_positions, read_batches, single_frame, start
+from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, read_batches, start
+from keylog.streaming.totals import running_totals_writer
 
 _ORDER = ["_ts", "topic_part", "log_offset", "pos"]
 
@@ -59,19 +55,6 @@ def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_by_key(read_batches(spark, f"{out_dir}/changes"), "word").select("word", "count")
 
 
-def _count_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count = state.get[0] if state.exists else 0
-    pdf = single_frame(pdfs)
-    pos = ordered_positions(pdf, _ORDER)
-    c = {k: pdf[k].to_numpy()[pos] for k in ("topic_part", "log_offset", "pos", "word")}
-    counts = count + np.arange(1, len(pos) + 1, dtype=np.int64)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({
-        "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
-        "pos": c["pos"].astype(np.int32), "word": c["word"], "count": counts,
-    })
-
-
 def start_word_count_each(
     spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, once: bool = True,
@@ -82,14 +65,8 @@ def start_word_count_each(
     order; a record that comes late is counted when it comes.
     """
     tokens = _tokens(_lines(spark, source, max_files_per_trigger).dropDuplicates(list(RECORD_ID)))
-    each = tokens.groupBy("word").applyInPandasWithState(
-        _count_each,
-        "topic_part int, log_offset long, pos int, word string, count long",
-        "count long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return start(each, batch_folder_writer(out_dir), checkpoint_dir, "append", once)
+    each = tokens.select("topic_part", "log_offset", "_ts", "pos", "word", F.lit(1).cast("long").alias("count"))
+    return start(each, running_totals_writer(out_dir, f"{checkpoint_dir}/totals", "word", _ORDER, "count"), checkpoint_dir, "append", once)
 
 
 def word_count_each_output(spark: SparkSession, out_dir: str) -> DataFrame:
