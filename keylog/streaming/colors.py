@@ -8,7 +8,7 @@ would never decrement, so the signed changes are what make counts fall.
 * ``start_color_counts``: signed changes summed per colour in state; each micro-batch writes
   the counts it changed, decreases to zero included.
 * ``start_color_deltas`` then ``start_color_counts_each``: the signed changes go to a second
-  intermediate folder, and per-colour state gives the count after every single change.
+  intermediate folder, and a table of totals per colour gives the count after every single change.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keylog.plans.colors import parsed_votes_df
 from keylog.sources.topics import RECORD_ID, stream_topic
 from keylog.streaming.runner import batch_folder_writer, latest_by_key, ordered_new_positions, read_batches, single_frame, start
+from keylog.streaming.totals import running_totals_writer
 
 USER_COLOR_SCHEMA = T.StructType([
     T.StructField("topic_part", T.IntegerType()),
@@ -128,39 +129,16 @@ def start_color_deltas(
     return w.start()
 
 
-def _color_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        n, *last = state.get
-        last = tuple(last)
-    else:
-        n, last = 0, None
-    pdf = single_frame(pdfs)
-    pos = ordered_new_positions(pdf, _DELTA_ORDER, last)
-    if len(pos) == 0:
-        return
-    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "topic_part", "log_offset", "step", "color", "delta")}
-    counts = n + np.cumsum(c["delta"].astype(np.int64))
-    state.update((int(counts[-1]), int(c["_ts"][-1]), int(c["topic_part"][-1]), int(c["log_offset"][-1]), int(c["step"][-1])))
-    yield pd.DataFrame({
-        "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
-        "step": c["step"].astype(np.int32), "color": c["color"], "count": counts,
-    })
-
-
 def start_color_counts_each(
     spark: SparkSession, deltas_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True,
 ) -> StreamingQuery:
     """Append every signed change with its colour's count right after it (whole upstream
     batches per micro-batch, as for the votes folder)."""
-    each = spark.readStream.schema(DELTA_SCHEMA).parquet(deltas_dir).groupBy("color").applyInPandasWithState(
-        _color_each,
-        "topic_part int, log_offset long, step int, color string, count long",
-        "n long, ts long, topic_part int, log_offset long, step int",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    changes = spark.readStream.schema(DELTA_SCHEMA).parquet(deltas_dir).select(
+        "topic_part", "log_offset", "_ts", "step", "color", F.lit(1).cast("long").alias("changes"), F.col("delta").cast("long").alias("count")
     )
-    return start(each, batch_folder_writer(out_dir), checkpoint_dir, "append", once)
+    return start(changes, running_totals_writer(out_dir, f"{checkpoint_dir}/totals", "color", _DELTA_ORDER, "changes", sums=["count"]), checkpoint_dir, "append", once)
 
 
 def color_each_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).drop("batch_id")
+    return read_batches(spark, out_dir).drop("batch_id", "changes")

@@ -23,6 +23,15 @@ def test_words_need_no_call_per_word(spark, scratch_dir):
     assert sorted(r["count"] for r in words.word_count_each_output(spark, f"{scratch_dir}/out").where("word = 'a'").collect()) == [1, 2, 3]
 
 
+def test_colors_need_no_call_per_color(spark, scratch_dir):
+    changes = [(0, n, n, 1, "red", 1) for n in range(5)] + [(0, 5, 5, 0, "red", -1)]
+    spark.createDataFrame(changes, colors.DELTA_SCHEMA).write.parquet(f"{scratch_dir}/deltas")
+    query = colors.start_color_counts_each(spark, f"{scratch_dir}/deltas", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    query.awaitTermination()
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
+    assert [r["count"] for r in colors.color_each_output(spark, f"{scratch_dir}/out").orderBy("log_offset").collect()] == [1, 2, 3, 4, 5, 4]
+
+
 def test_totals_count_a_repeated_batch_once(spark, scratch_dir):
     write = running_totals_writer(f"{scratch_dir}/out", f"{scratch_dir}/state", "key", ["_at"], "count", sums=["total"], maxes=["top"])
     rows = lambda values, at: spark.createDataFrame([("k", at + i, 1, v, v) for i, v in enumerate(values)], "key string, _at long, count long, total long, top long")
