@@ -5,7 +5,7 @@
   writes its own folder and readers take one complete attempt per batch, so a batch re-run after
   a crash between writing and committing counts once.
 * ``start_bank_balance_each``: the balance after every transaction, from per-account state.
-* ``start_dedupe_redeliveries``: first record of every message id, as a minimum kept in state.
+* ``start_dedupe_redeliveries``: first record of every message id, from a table of the ids seen.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keylog.functions.instants import format_instant_ms
 from keylog.operators.tables import compacted_topic
 from keylog.plans.balances import decode_balances_df, encode_balances_df, parse_transactions_df
-from keylog.sources.sinks import write_batch, write_table
+from keylog.sources.sinks import complete_batches, write_batch, write_table
 from keylog.sources.topics import LOG_ORDER, RECORD_ID, stream_topic
-from keylog.streaming.arrivals import first_arrivals
 from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_positions, read_batches, single_frame, start
 
 _ORDER = ["_ts", "topic_part", "log_offset"]
@@ -158,9 +157,23 @@ def start_dedupe_redeliveries(
     spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> StreamingQuery:
-    """Append the first record of every message id to ``out_dir``; redelivered messages add nothing."""
-    firsts = first_arrivals(stream_topic(spark, source, "txn_log", max_files_per_trigger), "msg_id")
-    return start(firsts, batch_folder_writer(out_dir), checkpoint_dir, "append", once)
+    """Append the first record of every message id to ``out_dir``; redelivered messages add nothing.
+
+    The ids seen are a table beside the checkpoint, so that ids without any order, as producers draw them, cost no more than
+    consecutive ones.
+    """
+    columns = ("msg_id", "topic_part", "log_offset", "append_ts", "acct_key", "payload")
+    seen_dir = f"{checkpoint_dir}/seen"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        seen = complete_batches(df.sparkSession, seen_dir, before=batch_id)
+        unseen = df if seen is None else df.join(seen.select("msg_id"), "msg_id", "left_anti")
+        record = F.struct(*LOG_ORDER, "acct_key", "payload")
+        firsts = unseen.groupBy("msg_id").agg(F.min(record).alias("_first")).select("msg_id", "_first.*").select(*columns)
+        written = df.sparkSession.read.schema(firsts.schema).parquet(write_batch(firsts, out_dir, batch_id))
+        write_batch(written.select("msg_id"), seen_dir, batch_id, ["msg_id"])
+
+    return start(stream_topic(spark, source, "txn_log", max_files_per_trigger), write, checkpoint_dir, "append", once)
 
 
 def dedupe_output(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def test_words_need_no_call_per_word(spark, scratch_dir):
     assert sorted(r["count"] for r in words.word_count_each_output(spark, f"{scratch_dir}/out").where("word = 'a'").collect()) == [1, 2, 3]
 
 
+def test_first_arrivals_need_no_call_per_message(spark, scratch_dir):
+    start = lambda: balances.start_dedupe_redeliveries(spark, f"{scratch_dir}/txn_log", f"{scratch_dir}/out", f"{scratch_dir}/ck", 1)
+    assert _run(spark, scratch_dir, "txn_log", [("a", "{}"), ("a", "{}")], start) == set()
+    assert balances.dedupe_output(spark, f"{scratch_dir}/out").count() == 2
+
+
 def test_colors_need_no_call_per_color(spark, scratch_dir):
     changes = [(0, n, n, 1, "red", 1) for n in range(5)] + [(0, 5, 5, 0, "red", -1)]
     spark.createDataFrame(changes, colors.DELTA_SCHEMA).write.parquet(f"{scratch_dir}/deltas")
