@@ -4,27 +4,23 @@
   with no watermark, so a late transaction still counts. Each attempt at a micro-batch
   writes its own folder and readers take one complete attempt per batch, so a batch re-run after
   a crash between writing and committing counts once.
-* ``start_bank_balance_each``: the balance after every transaction, from per-account state.
+* ``start_bank_balance_each``: the balance after every transaction, from a table of totals per account.
 * ``start_dedupe_redeliveries``: first record of every message id, from a table of the ids seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keylog.functions.instants import format_instant_ms
 from keylog.operators.tables import compacted_topic
 from keylog.plans.balances import decode_balances_df, encode_balances_df, parse_transactions_df
 from keylog.sources.sinks import complete_batches, write_batch, write_table
 from keylog.sources.topics import LOG_ORDER, RECORD_ID, stream_topic
-from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, ordered_positions, read_batches, single_frame, start
+from keylog.streaming.runner import BatchWriter, batch_folder_writer, latest_by_key, read_batches, start
+from keylog.streaming.totals import running_totals_writer
 
 _ORDER = ["_ts", "topic_part", "log_offset"]
 
@@ -108,21 +104,6 @@ def repair_balance_topic(spark: SparkSession, checkpoint_dir: str, topic_dir: st
     return repairs
 
 
-def _balance_each(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    n, s, m = state.get if state.exists else (0, 0, 0)
-    pdf = single_frame(pdfs)
-    pos = ordered_positions(pdf, _ORDER)
-    c = {k: pdf[k].to_numpy()[pos] for k in ("topic_part", "log_offset", "acct_key", "amount", "time_ms")}
-    counts = n + np.arange(1, len(pos) + 1, dtype=np.int64)
-    sums = s + np.cumsum(c["amount"].astype(np.int64))
-    maxes = np.maximum.accumulate(np.maximum(c["time_ms"].astype(np.int64), m))
-    state.update((int(counts[-1]), int(sums[-1]), int(maxes[-1])))
-    yield pd.DataFrame({
-        "topic_part": c["topic_part"].astype(np.int32), "log_offset": c["log_offset"].astype(np.int64),
-        "acct_key": c["acct_key"], "count": counts, "balance": sums, "time_ms": maxes,
-    })
-
-
 def start_bank_balance_each(
     spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, once: bool = True,
@@ -133,20 +114,14 @@ def start_bank_balance_each(
     falls below the epoch. Copies of a record are dropped first; one that comes late counts when it comes.
     """
     valid = _parsed(spark, source, max_files_per_trigger).where(F.col("status") == "valid").dropDuplicates(list(RECORD_ID)).select(
-        "topic_part", "log_offset", F.unix_micros("append_ts").alias("_ts"), "acct_key", "amount", "time_ms"
+        "topic_part", "log_offset", F.unix_micros("append_ts").alias("_ts"), "acct_key",
+        F.lit(1).cast("long").alias("count"), F.col("amount").alias("balance"), F.greatest("time_ms", F.lit(0).cast("long")).alias("time_ms"),
     )
-    each = valid.groupBy("acct_key").applyInPandasWithState(
-        _balance_each,
-        "topic_part int, log_offset long, acct_key string, count long, balance long, time_ms long",
-        "n long, s long, m long",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    writer = running_totals_writer(
+        out_dir, f"{checkpoint_dir}/totals", "acct_key", _ORDER, "count", sums=["balance"], maxes=["time_ms"],
+        derived={"time": format_instant_ms(F.col("time_ms"))},
     )
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.withColumn("time", format_instant_ms(F.col("time_ms"))), out_dir, batch_id)
-
-    return start(each, write, checkpoint_dir, "append", once)
+    return start(valid, writer, checkpoint_dir, "append", once)
 
 
 def balance_each_output(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -23,6 +23,14 @@ def test_words_need_no_call_per_word(spark, scratch_dir):
     assert sorted(r["count"] for r in words.word_count_each_output(spark, f"{scratch_dir}/out").where("word = 'a'").collect()) == [1, 2, 3]
 
 
+def test_balances_need_no_call_per_account(spark, scratch_dir):
+    made_up = [("a", '{"name":"a","amount":%d,"time":"2024-01-01T00:00:0%dZ"}' % (n, n)) for n in (5, 3)]
+    start = lambda: balances.start_bank_balance_each(spark, f"{scratch_dir}/txn_log", f"{scratch_dir}/out", f"{scratch_dir}/ck", 1)
+    assert _run(spark, scratch_dir, "txn_log", made_up, start) == {"dedupe"}
+    rows = balances.balance_each_output(spark, f"{scratch_dir}/out").orderBy("count").collect()
+    assert [(r["count"], r.balance, r.time) for r in rows] == [(1, 5, "2024-01-01T00:00:05Z"), (2, 8, "2024-01-01T00:00:05Z")]
+
+
 def test_first_arrivals_need_no_call_per_message(spark, scratch_dir):
     start = lambda: balances.start_dedupe_redeliveries(spark, f"{scratch_dir}/txn_log", f"{scratch_dir}/out", f"{scratch_dir}/ck", 1)
     assert _run(spark, scratch_dir, "txn_log", [("a", "{}"), ("a", "{}")], start) == set()
