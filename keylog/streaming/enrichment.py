@@ -1,7 +1,7 @@
 """Streaming purchase enrichment against the changing profile table.
 
 * ``start_enrich_asof``: profile changes and purchases are read as two streams and merged per
-  user; per-user state holds the live profile (or a tombstone) and the order of the last
+  user; a table beside the checkpoint holds each user's live profile (or a tombstone) and the order of the last
   applied change, so each purchase sees the profile live when it arrived. A purchase that comes
   later than newer changes of its user still counts, with the profile live by then. Profile changes
   emit nothing. Each micro-batch is written to the left-join and the inner-join outputs.
@@ -12,23 +12,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keylog.operators.joins import lookup_join
+from keylog.operators.keyed_scan import LastSeen, keyed_scan
+from keylog.operators.tables import latest_per_key
 from keylog.plans.enrichment import enriched_text, final_profiles_df
 from keylog.sources.sinks import write_batch
 from keylog.sources.topics import read_topic, stream_topic
-from keylog.streaming.runner import ordered_positions, read_batches, single_frame, start
+from keylog.streaming.runner import read_batches, start
+from keylog.streaming.totals import landed, state_before
 
 _ORDER = ["_ts", "_kind", "topic_part", "log_offset"]
-_OUT = "topic_part int, log_offset long, user_key string, purchase string, matched boolean, profile string"
+_CHANGE_ORDER = ["_ts", "topic_part", "log_offset"]
 
 
 def _merged(spark: SparkSession, profiles_src: str, purchases_src: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -47,35 +47,6 @@ def _merged(spark: SparkSession, profiles_src: str, purchases_src: str, max_file
     return changes.unionByName(buys).dropDuplicates(["_kind", "topic_part", "log_offset"])
 
 
-def _asof(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    profile, *last = state.get if state.exists else (None,)
-    pdf = single_frame(pdfs)
-    pos = ordered_positions(pdf, _ORDER)
-    c = {k: pdf[k].to_numpy()[pos] for k in ("_ts", "_kind", "topic_part", "log_offset", "user_key", "profile", "purchase")}
-    is_change = c["_kind"] == 0
-    applied = is_change
-    if last:
-        # An older change never overwrites a newer one.
-        order = zip(c["_ts"], c["topic_part"], c["log_offset"], strict=True)
-        applied = is_change & np.fromiter((at > tuple(last) for at in order), bool, len(pos))
-    idx = np.where(applied, np.arange(len(pos)), -1)
-    last_change = np.maximum.accumulate(idx)
-    found = last_change >= 0
-    current = np.where(found, c["profile"][np.maximum(last_change, 0)], profile)
-    matched = pd.notna(current).astype(bool)
-    if applied.any():
-        at = last_change[-1]
-        state.update((c["profile"][at], int(c["_ts"][at]), int(c["topic_part"][at]), int(c["log_offset"][at])))
-    buys = ~is_change
-    if not buys.any():
-        return
-    yield pd.DataFrame({
-        "topic_part": c["topic_part"][buys].astype(np.int32), "log_offset": c["log_offset"][buys].astype(np.int64),
-        "user_key": c["user_key"][buys], "purchase": c["purchase"][buys],
-        "matched": matched[buys], "profile": np.where(matched, current, None)[buys],
-    })
-
-
 def enrichment_writer(left_dir: str, inner_dir: str):
     """Writes one micro-batch to both outputs, computing the batch once (fan-out)."""
 
@@ -99,11 +70,25 @@ def start_enrich_asof(
 ) -> StreamingQuery:
     """As-of enrichment of a purchase stream; outputs ``<out>/left`` and ``<out>/inner``."""
     merged = _merged(spark, profiles_src, purchases_src, max_files_per_trigger)
-    enriched = merged.groupBy("user_key").applyInPandasWithState(
-        _asof, _OUT, "profile string, ts long, topic_part int, log_offset long",
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    return start(enriched, enrichment_writer(f"{out_dir}/left", f"{out_dir}/inner"), checkpoint_dir, "append", once)
+    write_outputs, state_dir = enrichment_writer(f"{out_dir}/left", f"{out_dir}/inner"), f"{checkpoint_dir}/live"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        live = state_before(df.sparkSession, state_dir, "user_key", batch_id)
+        with landed(df, state_dir) as records:
+            changes, known = records.where("_kind = 0"), []
+            if live is not None:
+                # An older change never overwrites a newer one.
+                last = live.select("user_key", F.struct(*_CHANGE_ORDER).alias("_last"))
+                newer = F.col("_last").isNull() | (F.struct(*_CHANGE_ORDER) > F.col("_last"))
+                changes = changes.join(last, "user_key", "left").where(newer).drop("_last")
+                known = [live.withColumns({"_kind": F.lit(-1), "purchase": F.lit(None).cast("string")})]
+            log = reduce(DataFrame.unionByName, known, changes.unionByName(records.where("_kind = 1")))
+            carries = [LastSeen("_live", "profile", where=F.col("_kind") < 1)]
+            scanned = keyed_scan(log, "user_key", [F.col("_kind") >= 0, *_ORDER], carries, isolate_input=True).where("_kind = 1")
+            write_outputs(scanned.withColumns({"profile": F.col("_live"), "matched": F.col("_live").isNotNull()}), batch_id)
+            write_batch(latest_per_key(changes, "user_key", ["profile"], _CHANGE_ORDER), state_dir, batch_id, ["user_key"])
+
+    return start(merged, write, checkpoint_dir, "append", once)
 
 
 def enrichment_output(spark: SparkSession, out_dir: str, which: str = "left") -> DataFrame:

@@ -46,6 +46,13 @@ def test_colors_need_no_call_per_color(spark, scratch_dir):
     assert [r["count"] for r in colors.color_each_output(spark, f"{scratch_dir}/out").orderBy("log_offset").collect()] == [1, 2, 3, 4, 5, 4]
 
 
+@pytest.mark.parametrize("start_stream, operators", [(enrichment.start_enrich_asof, {"dedupe"})])
+def test_purchases_need_no_call_per_user(spark, scratch_dir, start_stream, operators):
+    write_stream_files(spark, f"{scratch_dir}/profile_changes", "profile_changes", topic_rows([("u", "made-up profile")]), [])
+    start = lambda: start_stream(spark, f"{scratch_dir}/profile_changes", f"{scratch_dir}/purchases", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert _run(spark, scratch_dir, "purchases", [("u", "p1"), ("u", "p2")], start) == operators
+
+
 def test_totals_count_a_repeated_batch_once(spark, scratch_dir):
     write = running_totals_writer(f"{scratch_dir}/out", f"{scratch_dir}/state", "key", ["_at"], "count", sums=["total"], maxes=["top"])
     rows = lambda values, at: spark.createDataFrame([("k", at + i, 1, v, v) for i, v in enumerate(values)], "key string, _at long, count long, total long, top long")
