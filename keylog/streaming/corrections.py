@@ -1,32 +1,26 @@
 """Purchase enrichment that comes out the same whatever order the records arrive in.
 
-Profile changes and purchases are two streams, and either may run ahead. The state of a user holds the timeline of
-profile versions and all purchases. A purchase is written when it arrives, with the profile that is known to have been
+Profile changes and purchases are two streams, and either may run ahead. All their records are kept in a table beside the
+checkpoint, and each micro-batch goes over those of the users that it has records of. A purchase is written when it arrives, with the profile that is known to have been
 live by then. A profile change that arrives later takes its place in the timeline, and the written purchases
 that it alters are written again. So the output is a changelog: the latest row of a purchase is the right one.
 
-A user who buys very often would make for one large state. Users named as shared are dealt over several groups by the
-offsets of their purchases, and their profile changes, which are few, go to each of these groups.
+The records of a user who buys very often are cut into slices, so no task holds them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keylog.operators.keyed_scan import LastSeen, keyed_scan
 from keylog.plans.enrichment import enriched_text
+from keylog.sources.sinks import complete_batches, write_batch
 from keylog.sources.topics import stream_topic
-from keylog.streaming.runner import batch_folder_writer, read_batches, single_frame, start
+from keylog.streaming.runner import read_batches, start
 
-_RECORD = ("ts", "topic_part", "log_offset")
-_STATE = ", ".join(f"{kind}_ts array<long>, {kind}_part array<int>, {kind}_offset array<long>, {kind}_text array<string>" for kind in ("version", "purchase"))
-_OUT = "topic string, topic_part int, log_offset long, user_key string, ts long, arrived boolean, purchase string, profile string"
+_RECORD = ("topic", "topic_part", "log_offset")
 
 
 def _records(spark: SparkSession, source: str, topic: str, value: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -35,62 +29,40 @@ def _records(spark: SparkSession, source: str, topic: str, value: str, max_files
     )
 
 
-def _merged(kept: list[np.ndarray], new: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Records in log order, copies dropped, and which of them are new."""
-    columns = [np.concatenate((old, new[name].to_numpy(old.dtype))) for old, name in zip(kept, (*_RECORD, "text"), strict=True)]
-    fresh = np.arange(len(columns[0])) >= len(kept[0])
-    order = np.lexsort((fresh, *columns[2::-1]))
-    ids = np.stack([columns[i][order] for i in (1, 2)])
-    order = order[np.append(True, (ids[:, 1:] != ids[:, :-1]).any(axis=0))[: len(order)]]
-    return [column[order] for column in columns], fresh[order]
-
-
-def _live(versions: list[np.ndarray], ts: np.ndarray) -> np.ndarray:
-    """The profile live at each time: of the last change until then, which goes first in the same microsecond. None if
-    there is none, or if it deleted the profile."""
-    texts = np.append(versions[3], [None])
-    return texts[np.searchsorted(versions[0], ts, side="right") - 1]
-
-
-def _enrich(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    types = (np.int64, np.int32, np.int64, object) * 2
-    kept = [np.array(values, kind) for values, kind in zip(state.get if state.exists else [[]] * 8, types, strict=True)]
-    records = single_frame(frames)
-    records["text"] = np.where(records["text"].notna(), records["text"], None)
-    is_change = (records["topic"] == "profile_changes").to_numpy()
-    versions, new_versions = _merged(kept[:4], records[is_change])
-    purchases, new_purchases = _merged(kept[4:], records[~is_change])
-    state.update(tuple(column.tolist() for column in (*versions, *purchases)))
-
-    live = _live(versions, purchases[0])
-    altered = new_purchases | (live != _live(kept[:4], purchases[0]))
-    # A change that goes to several groups is reported by the first.
-    reported = new_versions & (key[1] == 0)
-    for topic, rows, chosen, arrived in (("purchases", purchases, altered, new_purchases), ("profile_changes", versions, reported, new_versions)):
-        if chosen.any():
-            yield pd.DataFrame({
-                "topic": topic, "topic_part": rows[1][chosen], "log_offset": rows[2][chosen], "user_key": key[0], "ts": rows[0][chosen], "arrived": arrived[chosen],
-                "purchase": rows[3][chosen] if topic == "purchases" else None, "profile": live[chosen] if topic == "purchases" else None,
-            })
-
-
 def start_enrich_any_order(
     spark: SparkSession, profiles_src: str, purchases_src: str, out_dir: str, checkpoint_dir: str,
-    shared_users: Sequence[str] = ("guest",), groups: int = 16, max_files_per_trigger: int | None = None, once: bool = True,
+    groups: int | None = None, max_files_per_trigger: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Enrich purchases by the profile live when they were appended, and correct them when older changes come later.
 
-    ``shared_users`` names users with very many purchases, who are dealt over so many ``groups``. Neither may be changed for an
-    existing checkpoint. Copies of a record count once. State is never given up, since a change of any age may still come.
+    ``groups`` is the number of slices that a micro-batch's records are cut into, by default as their size asks for. Copies of a record
+    count once. Records are never given up, since a change of any age may still come.
     """
     changes = _records(spark, profiles_src, "profile_changes", "profile", max_files_per_trigger)
     buys = _records(spark, purchases_src, "purchases", "purchase", max_files_per_trigger).where(F.col("text").isNotNull())
-    shared = F.col("user_key").isin(*shared_users) if shared_users else F.lit(False)
-    all_groups = F.when(shared, F.sequence(F.lit(0), F.lit(groups - 1))).otherwise(F.array(F.lit(0)))
-    group = F.when(shared, F.pmod(F.xxhash64("topic_part", "log_offset"), F.lit(groups)).cast("int")).otherwise(F.lit(0))
-    records = changes.withColumn("group", F.explode(all_groups)).unionByName(buys.withColumn("group", group))
-    rows = records.groupBy("user_key", "group").applyInPandasWithState(_enrich, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return start(rows, batch_folder_writer(out_dir), checkpoint_dir, "append", once)
+    records_dir = f"{checkpoint_dir}/records"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, records_dir, batch_id, _RECORD)
+        known = complete_batches(df.sparkSession, records_dir, before=batch_id + 1).withColumn("arrived", F.col("batch_id") == batch_id)
+        users = known.where("arrived").select("user_key").distinct()
+        # A copy of an earlier record is no arrival.
+        log = known.join(users, "user_key", "left_semi").groupBy(*df.columns).agg(F.min("arrived").alias("arrived"))
+        is_change, arrived = F.col("topic") == "profile_changes", F.col("arrived")
+        # A change goes before a purchase of the same microsecond.
+        scanned = keyed_scan(
+            log, "user_key", ["ts", ~is_change, "topic_part", "log_offset"],
+            [LastSeen("_live", "text", where=is_change), LastSeen("_before", "text", where=is_change & ~arrived)],
+            num_partitions=groups,
+        )
+        altered = ~is_change & ~F.col("_live").eqNullSafe(F.col("_before"))
+        rows = scanned.where(arrived | altered).select(
+            "topic", "topic_part", "log_offset", "user_key", "ts", "arrived",
+            F.when(~is_change, F.col("text")).alias("purchase"), F.when(~is_change, F.col("_live")).alias("profile"),
+        )
+        write_batch(rows, out_dir, batch_id)
+
+    return start(changes.unionByName(buys), write, checkpoint_dir, "append", once)
 
 
 def corrected_output(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_colors_need_no_call_per_color(spark, scratch_dir):
     assert [r["count"] for r in colors.color_each_output(spark, f"{scratch_dir}/out").orderBy("log_offset").collect()] == [1, 2, 3, 4, 5, 4]
 
 
-@pytest.mark.parametrize("start_stream, operators", [(enrichment.start_enrich_asof, {"dedupe"})])
+@pytest.mark.parametrize("start_stream, operators", [(enrichment.start_enrich_asof, {"dedupe"}), (corrections.start_enrich_any_order, set())])
 def test_purchases_need_no_call_per_user(spark, scratch_dir, start_stream, operators):
     write_stream_files(spark, f"{scratch_dir}/profile_changes", "profile_changes", topic_rows([("u", "made-up profile")]), [])
     start = lambda: start_stream(spark, f"{scratch_dir}/profile_changes", f"{scratch_dir}/purchases", f"{scratch_dir}/out", f"{scratch_dir}/ck")
